@@ -1,0 +1,6 @@
+"""Reference SQL for queries whose result plain SQL can state (DuckDB dialect).
+
+Each statement reads the input tables as views under their table names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
