@@ -299,3 +299,19 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB).
+GROUP_PROMPTS_SQL = """
+WITH top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id
+                                 ORDER BY like_count DESC NULLS LAST, (source_lang <> 'pt'), source_file, line_no) AS rank
+    FROM raw_comments WHERE video_id IS NOT NULL
+  ) WHERE rank <= 10
+)
+SELECT video_id, CAST(count(*) AS INTEGER) AS n_comments,
+       'Comments:' || string_agg(chr(10) || CAST(rank AS VARCHAR) || '. "' || coalesce(text, 'None') || '"', '' ORDER BY rank)
+         AS user_message
+FROM top GROUP BY video_id
+"""

@@ -168,3 +168,78 @@ def language_mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = df.groupBy("source_lang", "detected_lang").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("source_lang"))
     return counts.select("source_lang", "detected_lang", "n", (F.col("n") / total).alias("share"))
+
+
+# Reference SQL (DuckDB). Python's whitespace as a class, for trimming.
+_WS = "[\\x{09}-\\x{0D}\\x{1C}-\\x{20}\\x{85}\\p{Z}]"
+_NORMALIZED_REPLY_SQL = f"lower(regexp_replace(coalesce(reply, ''), '^{_WS}+|{_WS}+$', '', 'g'))"
+_IS_SPAM_SQL = """(
+  contains(r, 'final judgment: spam') OR contains(r, 'contains a scam') OR contains(r, 'is an advertisement')
+  OR contains(r, 'spam: yes')
+  OR (contains(r, 'is spam') AND NOT contains(r, 'is not spam'))
+  OR ((contains(r, ' yes') OR contains(r, 'yes,')) AND contains(r, 'spam') AND NOT contains(r, 'not spam'))
+)"""
+_LANG_SQL = f"""CASE
+  WHEN contains(r, 'english') THEN 'en'
+  WHEN contains(r, 'portuguese') OR contains(r, 'português') THEN 'pt'
+  WHEN contains(r, 'spanish') OR contains(r, 'español') THEN 'es'
+  WHEN regexp_extract(r, 'language:{_WS}*([\\p{{L}}\\p{{N}}_]+)', 1) <> ''
+    THEN substring(regexp_extract(r, 'language:{_WS}*([\\p{{L}}\\p{{N}}_]+)', 1), 1, 2)
+  ELSE 'unknown'
+END"""
+_WORDS_SQL = f"len(regexp_extract_all(coalesce(text, ''), '[^\\x{{09}}-\\x{{0D}}\\x{{1C}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+'))"
+
+SPAM_VERDICTS_SQL = f"""
+SELECT comment_id, created_at, reply, {_IS_SPAM_SQL} AS is_spam
+FROM (SELECT *, {_NORMALIZED_REPLY_SQL} AS r FROM screening_replies)
+"""
+
+LANGUAGE_VERDICTS_SQL = f"""
+SELECT comment_id, created_at, reply, {_LANG_SQL} AS detected_lang
+FROM (SELECT *, {_NORMALIZED_REPLY_SQL} AS r FROM screening_replies)
+"""
+
+_SCREENED_SQL = f"""
+WITH latest AS (
+  SELECT comment_id, arg_max_null(reply, struct_pack(t := created_at, r := coalesce(reply, ''))) AS reply
+  FROM screening_replies GROUP BY comment_id
+),
+cand AS (SELECT * FROM raw_comments WHERE {_WORDS_SQL} > 3),
+joined AS (
+  SELECT c.*, {_NORMALIZED_REPLY_SQL.replace('reply', 'l.reply')} AS r
+  FROM cand c LEFT JOIN latest l ON c.comment_id = l.comment_id
+)
+SELECT *, {_IS_SPAM_SQL} AS is_spam, {_LANG_SQL} AS detected_lang FROM joined
+"""
+
+PREPROCESS_COMMENTS_SQL = f"""
+SELECT comment_id, video_id, text, like_count, published_at, detected_lang, source_lang, source_file, line_no
+FROM ({_SCREENED_SQL}) WHERE NOT is_spam
+"""
+
+SCREENING_PROMPTS_SQL = f"""
+SELECT source_file, line_no, comment_id, 'Analyze: "' || substring(replace(text, chr(10), ' '), 1, 400) || '"' AS user_message
+FROM raw_comments WHERE {_WORDS_SQL} > 3
+"""
+
+RETENTION_COUNTS_SQL = f"""
+SELECT 'min_words' AS stage, count(*) AS total, count(*) FILTER (WHERE {_WORDS_SQL} > 3) AS kept,
+       count(*) - count(*) FILTER (WHERE {_WORDS_SQL} > 3) AS dropped,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {_WORDS_SQL} > 3) / count(*) END AS kept_share
+FROM raw_comments
+UNION ALL
+SELECT 'not_spam', count(*), count(*) FILTER (WHERE NOT is_spam), count(*) FILTER (WHERE is_spam),
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE NOT is_spam) / count(*) END
+FROM ({_SCREENED_SQL})
+"""
+
+SPAM_RATE_BY_VIDEO_SQL = f"""
+SELECT video_id, count(*) AS n_screened, count(*) FILTER (WHERE is_spam) AS n_spam,
+       count(*) FILTER (WHERE is_spam) / count(*) AS spam_share
+FROM ({_SCREENED_SQL}) WHERE video_id IS NOT NULL GROUP BY video_id
+"""
+
+LANGUAGE_MIX_BY_SOURCE_SQL = f"""
+SELECT source_lang, detected_lang, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY source_lang) AS share
+FROM ({_SCREENED_SQL}) GROUP BY source_lang, detected_lang
+"""

@@ -134,3 +134,91 @@ def ai_share_top_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_ai") == 1).alias("n_ai"),
     )
     return agg.withColumn("ai_share", F.try_divide(F.col("n_ai"), F.col("n_labelled")).cast("double"))
+
+
+# Reference SQL (DuckDB). Input order: pt rows first, then file, then line.
+INPUT_ORDER_SQL = "(source_lang <> 'pt'), source_file, line_no"
+
+TOP_COMMENTS_PER_VIDEO_SQL = f"""
+SELECT source_file, line_no, video_id, CAST(rank AS INTEGER) AS rank, comment_id, like_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY like_count DESC NULLS LAST, {INPUT_ORDER_SQL}) AS rank
+  FROM raw_comments WHERE video_id IS NOT NULL
+) WHERE rank <= 10
+"""
+
+DEDUPE_COMMENTS_SQL = f"""
+SELECT comment_id, video_id, text, like_count, published_at, source_lang, source_file, line_no, n_copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY {INPUT_ORDER_SQL}) AS k,
+         count(*) OVER (PARTITION BY comment_id) AS n_copies
+  FROM raw_comments
+) WHERE k = 1
+"""
+
+VIDEO_CATALOG_SQL = f"""
+SELECT video_id, title, channel_title, published_at, view_count, source_lang FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {INPUT_ORDER_SQL}) AS k FROM video_meta
+) WHERE k = 1
+"""
+
+ATTACH_VIDEO_METADATA_SQL = f"""
+WITH cat AS ({VIDEO_CATALOG_SQL})
+SELECT l.comment_id, l.video_id, l.like_count, l.is_ai_related, c.title, c.channel_title
+FROM comment_labels l LEFT JOIN cat c ON l.video_id = c.video_id
+"""
+
+FIRST_VIDEOS_SQL = f"""
+WITH firsts AS (
+  SELECT video_id, min(struct_pack(l := CAST(source_lang <> 'pt' AS INTEGER), f := source_file, n := line_no)) AS first_seen
+  FROM raw_comments WHERE video_id IS NOT NULL GROUP BY video_id
+),
+chosen AS (SELECT video_id, CAST(row_number() OVER (ORDER BY first_seen) AS INTEGER) AS group_rank
+           FROM firsts ORDER BY first_seen LIMIT 10)
+SELECT r.source_file, r.line_no, r.video_id, c.group_rank FROM raw_comments r JOIN chosen c ON r.video_id = c.video_id
+"""
+
+_PENDING_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY like_count DESC NULLS LAST, {INPUT_ORDER_SQL}) AS rank
+  FROM raw_comments WHERE video_id IS NOT NULL
+) t WHERE rank <= 10 AND comment_id NOT IN (SELECT comment_id FROM comment_labels WHERE comment_id IS NOT NULL)
+"""
+
+PENDING_COMMENTS_SQL = f"SELECT source_file, line_no, comment_id, video_id, like_count FROM ({_PENDING_ROWS_SQL})"
+
+_PACKED_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY video_id, like_count DESC NULLS LAST, {INPUT_ORDER_SQL}) - 1 AS i
+FROM ({_PENDING_ROWS_SQL})
+"""
+
+PROMPT_PACKS_SQL = f"""
+SELECT source_file, line_no, CAST(i // 5 AS BIGINT) AS pack_id, CAST(i % 5 + 1 AS INTEGER) AS pos, comment_id
+FROM ({_PACKED_SQL})
+"""
+
+CLASSIFICATION_PROMPTS_SQL = f"""
+SELECT CAST(i // 5 AS BIGINT) AS pack_id, CAST(count(*) AS INTEGER) AS n_members,
+       'Comments:' || string_agg(chr(10) || CAST(i % 5 + 1 AS VARCHAR) || '. "' || coalesce(text, 'None') || '"', '' ORDER BY i)
+         AS user_message
+FROM ({_PACKED_SQL}) GROUP BY i // 5
+"""
+
+LANGUAGE_SUBSET_SQL = """
+SELECT comment_id, video_id, detected_lang, is_ai_related FROM comment_labels WHERE detected_lang = 'pt'
+"""
+
+AI_SHARE_TOP_COMMENTS_SQL = f"""
+WITH words AS (
+  SELECT *, len(regexp_extract_all(coalesce(text, ''), '[^\\x{{09}}-\\x{{0D}}\\x{{1C}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+')) AS wc
+  FROM raw_comments
+),
+top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY like_count DESC NULLS LAST, {INPUT_ORDER_SQL}) AS rank
+    FROM words WHERE wc > 3 AND video_id IS NOT NULL
+  ) WHERE rank <= 10
+),
+lab AS (SELECT comment_id, max(CAST(is_ai_related AS INTEGER)) AS ai FROM comment_labels GROUP BY comment_id)
+SELECT t.video_id, count(*) AS n_top, count(l.ai) AS n_labelled, count(*) FILTER (WHERE l.ai = 1) AS n_ai,
+       CASE WHEN count(l.ai) > 0 THEN count(*) FILTER (WHERE l.ai = 1) / count(l.ai) END AS ai_share
+FROM top t LEFT JOIN lab l ON t.comment_id = l.comment_id GROUP BY t.video_id
+"""

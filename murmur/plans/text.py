@@ -155,3 +155,32 @@ def domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     doms = df.select(F.explode(T.extract_domains(T.lower("text"))).alias("domain"))
     counts = doms.groupBy("domain").agg(F.count(F.lit(1)).alias("n_comments"))
     return S.dense_rank_desc(counts, "n_comments").select("domain", "n_comments", "rank")
+
+
+# Reference SQL (DuckDB). Words are runs of characters other than Python's
+# whitespace (U+0009-U+000D, U+001C-U+0020, U+0085 and category Z).
+WORD_COUNT_SQL = "len(regexp_extract_all(coalesce({c}, ''), '[^\\x{{09}}-\\x{{0D}}\\x{{1C}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+'))"
+
+WORD_COUNTS_SQL = f"""
+SELECT source_file, line_no, CAST({WORD_COUNT_SQL.format(c="text")} AS INTEGER) AS word_count FROM raw_comments
+"""
+
+MIN_WORD_FILTER_SQL = f"""
+SELECT source_file, line_no, comment_id, CAST({WORD_COUNT_SQL.format(c="text")} AS INTEGER) AS word_count
+FROM raw_comments WHERE {WORD_COUNT_SQL.format(c="text")} > 3
+"""
+
+
+def _month(c: str) -> str:
+    from murmur.plans.exploration import MONTH_SQL
+
+    return MONTH_SQL.format(c=c)
+
+
+PUBLISH_MONTH_SQL = f"SELECT source_file, line_no, {_month('published_at')} AS month FROM raw_comments"
+
+MONTHLY_COMMENT_COUNTS_SQL = f"""
+WITH m AS (SELECT {_month('published_at')} AS month, source_lang, comment_id FROM raw_comments)
+SELECT month, source_lang, count(*) AS n, count(DISTINCT comment_id) AS n_distinct
+FROM m WHERE month IS NOT NULL GROUP BY month, source_lang
+"""
