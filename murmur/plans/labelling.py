@@ -6,12 +6,19 @@ prompt, and appends results slice by slice to a results folder:
 1. the row limit (first n rows in input order) applies first, then top-k per
    video, then the resume anti-join against the saved results, so a rerun
    never promotes a video's eleventh comment;
-2. the pending rows are cut into packs and staged once under the checkpoint
-   folder, partitioned by slice, which fixes the pending set before anything
-   is appended to the folder it was derived from;
+2. the pending rows are cut into packs and staged once, partitioned by slice,
+   in ``_stage/<run id>`` inside the results folder, and the run is logged as
+   started in ``_runs``. This fixes the pending set before anything is
+   appended to the folder it was derived from. Parquet readers skip folders
+   whose names start with ``_``, so the results stay a plain Parquet table;
 3. each slice is one Spark job: render prompts, call the model in Arrow
    batches, parse, give each member its labels and append. A crash loses at
-   most the slice in progress; failed replies are saved too and never retried.
+   most the slice in progress; failed replies are saved too and never retried;
+4. when every slice is saved the run is logged as finished. A call that finds
+   an unfinished run resumes it instead of starting a new one: it labels the
+   staged rows that run has not saved yet (matched by row key, so a partly
+   committed slice is completed and a comment that appears in two selected
+   rows is labelled for both, as in an unbroken run).
 
 With nothing pending no model is loaded. Results without a ``comment_id``
 column are an error unless ``overwrite`` is asked for, in which case they are
@@ -112,6 +119,64 @@ def label_packs(packs: DataFrame, backend: BackendSpec, system_prompt: str, max_
     return unpack_members(packs.join(replies, "pack_id"), MEMBER_FIELDS)
 
 
+RUNS_SCHEMA = "run_id string, event string, at timestamp"
+ROW_KEY = ("source_file", "line_no")
+
+
+def _runs_path(results_path: str) -> str:
+    return results_path.rstrip("/") + "/_runs"
+
+
+def _stage_path(results_path: str, run_id: str) -> str:
+    return f"{results_path.rstrip('/')}/_stage/{run_id}"
+
+
+def _log_run(spark: SparkSession, results_path: str, run_id: str, event: str) -> None:
+    row = spark.createDataFrame([(run_id, event)], "run_id string, event string")
+    row.select("run_id", "event", F.current_timestamp().alias("at")).write.mode("append").parquet(
+        _runs_path(results_path)
+    )
+
+
+def unfinished_run(spark: SparkSession, results_path: str) -> str | None:
+    """The latest run logged as started but not finished, if any."""
+    try:
+        log = spark.read.schema(RUNS_SCHEMA).parquet(_runs_path(results_path))
+    except AnalysisException:
+        return None
+    started = log.filter(F.col("event") == "started")
+    finished = log.filter(F.col("event") == "finished").select("run_id")
+    open_runs = started.join(finished, "run_id", "left_anti").orderBy(F.desc("at"), F.desc("run_id")).limit(1)
+    rows = open_runs.collect()
+    return rows[0]["run_id"] if rows else None
+
+
+def _stage_run(
+    spark: SparkSession,
+    clean: DataFrame,
+    results_path: str,
+    done: DataFrame | None,
+    prior: DataFrame | None,
+    row_limit: int,
+    k: int,
+    pack_size: int,
+    slice_packs: int,
+) -> str:
+    """Fix the pending set of a new run: select, skip saved comments, pack,
+    stage by slice, then log the run as started."""
+    run_id = uuid.uuid4().hex
+    selected = select_for_labelling(clean.select(*CLEAN_COLUMNS), row_limit, k)
+    todo = selected
+    for d in (done, prior):
+        if d is not None:
+            todo = pending(todo, d.select("comment_id"))
+    packed = pack_rows(todo.drop("rank"), pack_order(), pack_size)
+    packed = packed.withColumn("slice_no", F.floor(F.col("pack_id") / F.lit(slice_packs)).cast("int"))
+    packed.write.partitionBy("slice_no").parquet(_stage_path(results_path, run_id))
+    _log_run(spark, results_path, run_id, "started")
+    return run_id
+
+
 def classify(
     spark: SparkSession,
     clean: DataFrame,
@@ -129,44 +194,49 @@ def classify(
 ) -> ClassifyRun:
     """Label pending comments and append them to ``results_path``.
 
+    Resumes the unfinished run in ``results_path`` if there is one (its
+    pending set was fixed when it started); otherwise starts a new run.
     ``prior`` is an optional table of rows labelled elsewhere that also
-    count as done. ``max_slices`` stops the run after that many slices.
+    count as done. ``max_slices`` stops the call after that many slices.
     """
     prompt = system_prompt if system_prompt is not None else load_prompt("comment_labelling.txt")
-    run_id = uuid.uuid4().hex
-    selected = select_for_labelling(clean.select(*CLEAN_COLUMNS), row_limit, k)
     done = None
     try:
         done = read_results(spark, results_path)
     except ValueError:
         if not overwrite:
             raise
-    done_keys = [d.select("comment_id") for d in (done, prior) if d is not None]
-    todo = selected
-    for keys in done_keys:
-        todo = pending(todo, keys)
 
-    stage = new_work_dir(spark, "label-packs")
-    packed = pack_rows(todo.drop("rank"), pack_order(), pack_size)
-    packed = packed.withColumn("slice_no", F.floor(F.col("pack_id") / F.lit(slice_packs)).cast("int"))
-    packed.write.partitionBy("slice_no").parquet(stage)
-    staged = spark.read.schema(packed.schema).parquet(stage)
-    stats = staged.agg(F.count(F.lit(1)).alias("n"), F.max("slice_no").alias("last")).collect()[0]
-    n_rows, last = stats["n"], stats["last"]
-    if not n_rows:
-        return ClassifyRun(run_id, results_path, 0, 0, 0)
-
-    n_slices = int(last) + 1
+    run_id = unfinished_run(spark, results_path)
+    if run_id is None:
+        run_id = _stage_run(spark, clean, results_path, done, prior, row_limit, k, pack_size, slice_packs)
+
+    try:
+        staged = spark.read.parquet(_stage_path(results_path, run_id))
+    except AnalysisException:  # an empty pending set stages no files
+        staged = None
+    remaining = []
+    if staged is not None:
+        if done is not None:
+            saved = done.filter(F.col("run_id") == run_id).select(*ROW_KEY)
+            staged = staged.join(saved, list(ROW_KEY), "left_anti")
+        remaining = staged.groupBy("slice_no").agg(F.count(F.lit(1)).alias("n")).orderBy("slice_no").collect()
+    n_rows = sum(r["n"] for r in remaining)
+    n_slices = len(remaining)
+
     done_slices = 0
-    for s in range(n_slices):
+    for r in remaining:
         if max_slices is not None and done_slices >= max_slices:
             break
+        s = r["slice_no"]
         members = staged.filter(F.col("slice_no") == s)
         packs = gather_packs(members, MEMBER_FIELDS)
         labelled = label_packs(packs, backend, prompt, max_tokens)
         labelled = labelled.withColumn("run_id", F.lit(run_id)).withColumn("slice_no", F.lit(s).cast("int"))
         append_results(labelled.select(*RESULT_SCHEMA.fieldNames()), results_path)
         done_slices += 1
+    if done_slices == n_slices:
+        _log_run(spark, results_path, run_id, "finished")
     return ClassifyRun(run_id, results_path, n_rows, n_slices, done_slices)
 
 

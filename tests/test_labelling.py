@@ -112,3 +112,27 @@ def test_row_limit_applies_before_top_k(spark):
     classify(spark, df, results, row_limit=4)
     assert sorted(r.line_no for r in read_results(spark, results).collect()) == [1, 2, 3, 4]
     assert read_results(spark, results).filter(F.col("parse_status") != "ok").count() == 0
+
+
+def test_resume_labels_both_copies_of_a_repeated_comment(spark):
+    rows = [
+        (f"v-c{i}", "v", f"comment {i} about ai models", 100 - i, None, "en", "pt", "f.csv", i + 1)
+        for i in range(8)
+    ]
+    # The same comment exported twice: the copy has another row key and fewer likes.
+    rows.append(("v-c0", "v", "comment 0 about ai models", 50, None, "en", "en", "g.csv", 1))
+    df = spark.createDataFrame(rows, CLEAN)
+
+    unbroken = new_work_dir(spark, "test-results")
+    classify(spark, df, unbroken, slice_packs=1)
+    want = sorted((r.comment_id, r.source_file, r.line_no) for r in read_results(spark, unbroken).collect())
+
+    resumed = new_work_dir(spark, "test-results")
+    first = classify(spark, df, resumed, slice_packs=1, max_slices=1)
+    assert first.slices_done == 1 and first.slices == 2
+    second = classify(spark, df, resumed, slice_packs=1)
+    assert second.run_id == first.run_id and second.pending_rows == 4
+    got = sorted((r.comment_id, r.source_file, r.line_no) for r in read_results(spark, resumed).collect())
+    assert got == want and len(got) == 9
+    third = classify(spark, df, resumed, backend=BackendSpec(_exploding, "exploding"))
+    assert third.pending_rows == 0 and third.run_id != first.run_id
