@@ -73,8 +73,4 @@ URL = to_java(PY_URL)
 EMAIL = to_java(PY_EMAIL)
 PUNCTUATION = to_java(PY_PUNCTUATION)
 NUMBER = to_java(PY_NUMBER)
-# The repeat loop is made possessive: nothing follows it in the pattern, so the
-# match is the same, and Java no longer recurses once per repetition (a word
-# repeated thousands of times would otherwise overflow the stack).
-REPEAT = to_java(PY_REPEAT)[: -1] + "++"
 WORD = f"{NOT_SPACE}+"

@@ -1,9 +1,10 @@
 """Text cleaning as Column expressions.
 
 Every function takes and returns a ``Column`` and keeps null as null, except
-``word_count``, which counts null as zero words. All but ``fold_ascii`` run as
-JVM expressions; NFKD decomposition is not built into Spark, so folding runs
-in an Arrow-batched pandas UDF.
+``word_count``, which counts null as zero words. All but ``fold_ascii`` and
+``collapse_repeats`` run as JVM expressions. NFKD decomposition is not built
+into Spark, and repeat collapsing needs an index over the text's tokens to
+avoid a quadratic regex scan, so these two run in Arrow-batched pandas UDFs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from murmur.functions import patterns as P
+from murmur.functions import repeats
 
 ColumnOrName = Column | str
 
@@ -90,8 +92,11 @@ def collapse_repeats(text: ColumnOrName) -> Column:
 
     One left-to-right pass; at each position the shortest phrase that repeats
     wins. A phrase cannot span a newline, but the gap between copies can.
+    Runs in an Arrow-batched pandas UDF with a token index instead of a
+    backtracking regex, whose cost grows with the square of the line length
+    (see ``murmur.functions.repeats``).
     """
-    return F.regexp_replace(_col(text), P.REPEAT, "$1")
+    return repeats.collapse_repeats(_col(text))
 
 
 def tokens(text: ColumnOrName) -> Column:

@@ -96,3 +96,28 @@ def test_null_text_stays_null(spark):
     df = spark.createDataFrame([(None,)], "text string")
     row = N.normalize_en(df, stop, lex).first()
     assert row.normalized_text is None and row.extracted_domains is None
+
+
+# Small alphabet with whitespace of several kinds, punctuation, an accented
+# letter and multi-character pieces, so that repeats, boundaries and
+# newlines inside phrases occur often.
+REPEAT_PIECES = ["a", "b", "c", " ", " ", "\t", "\n", "\xa0", "!", "_", "é", "1", "ab", "a b", " a"]
+
+
+def test_collapse_matches_python_re_on_random_text():
+    from murmur.functions.repeats import collapse
+
+    rng = random.Random(7)
+    for _ in range(50_000):
+        s = "".join(rng.choice(REPEAT_PIECES) for _ in range(rng.randint(0, 16)))
+        assert collapse(s) == R.collapse(s), repr(s)
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["a   b", "a \t b", "x y x y", "a  b a b", "go go\ngo", "ab ab! x", "a! !b", "#go #go", "x\n\n\nx", "a b a b a b c"],
+)
+def test_collapse_whitespace_and_boundary_cases(value):
+    from murmur.functions.repeats import collapse
+
+    assert collapse(value) == R.collapse(value)
