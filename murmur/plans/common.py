@@ -30,8 +30,18 @@ def text_work_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the text-work partitions."""
-    return df.repartition(text_work_partitions(df.sparkSession))
+    """Round-robin the rows over the text-work partitions when the input has
+    fewer splits than the cluster has cores.
+
+    A large table already arrives in many splits; repartitioning it would
+    shuffle every text for nothing, so it is left as it is.
+    """
+    if df.isStreaming:
+        return df
+    target = text_work_partitions(df.sparkSession)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def lowered_text(df: DataFrame) -> DataFrame:

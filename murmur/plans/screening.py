@@ -23,7 +23,7 @@ from murmur.functions.verdicts import language_verdict, spam_verdict
 from murmur.operators import stats as S
 from murmur.operators.inference import BackendSpec, generate
 from murmur.operators.selection import filter_min_words
-from murmur.plans.common import KEY, comments, table
+from murmur.plans.common import KEY, comments, spread, table
 from murmur.session import new_work_dir
 from murmur.sources.sinks import write_clean
 
@@ -94,7 +94,7 @@ def preprocess(comments_df: DataFrame, replies: DataFrame | None = None, backend
     Repeated comment rows are judged and kept separately; all columns but the
     verdicts are copied unchanged.
     """
-    candidates = filter_min_words(comments_df)
+    candidates = filter_min_words(spread(comments_df))
     screened = screen(candidates, replies, backend)
     return screened.filter(~F.col("is_spam")).select(*CLEAN_COLUMNS)
 
