@@ -46,7 +46,7 @@ from murmur.plans.common import comments, table
 from murmur.plans.screening import CLEAN_COLUMNS, clean_comments
 from murmur.plans.selection import PACK_SIZE, TOP_K, pack_order, top_comments
 from murmur.prompts import load as load_prompt
-from murmur.session import new_work_dir
+from murmur.session import checkpoint_root, new_work_dir
 from murmur.sources.sinks import append_results
 
 LABEL_MAX_TOKENS = 512
@@ -170,7 +170,12 @@ def _stage_run(
     for d in (done, prior):
         if d is not None:
             todo = pending(todo, d.select("comment_id"))
-    packed = pack_rows(todo.drop("rank"), pack_order(), pack_size)
+    # Packing range-partitions the rows, which samples its input in a job of
+    # its own; the pending set (at most k rows per video) is materialised in
+    # the shared checkpoint folder first, so the screening join and top-k run once.
+    checkpoint_root(spark)
+    todo = todo.drop("rank").checkpoint(eager=True)
+    packed = pack_rows(todo, pack_order(), pack_size)
     packed = packed.withColumn("slice_no", F.floor(F.col("pack_id") / F.lit(slice_packs)).cast("int"))
     packed.write.partitionBy("slice_no").parquet(_stage_path(results_path, run_id))
     _log_run(spark, results_path, run_id, "started")
