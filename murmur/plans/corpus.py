@@ -51,10 +51,12 @@ def prepare_corpus(
     """Comments of the ``lang`` export files detected as ``lang``, normalised
     with that language's rules and with length metrics."""
     raw = comments(spark, tables_dir).filter(F.col("source_lang") == lang)
-    raw = spread(raw)
     model = trained_model(spark, tables_dir)
-    detected = L.score(raw, model, list(KEY))
-    kept = filter_language(raw.join(detected, list(KEY)), lang)
+    detected = L.score(spread(raw.select(*KEY, "text")), model, list(KEY))
+    # A key-to-key join of two tables that grow with the data: shuffle both by
+    # key rather than broadcast the comment text, so the normalisation after it
+    # runs on partitions sized by the text rather than by the small detections.
+    kept = filter_language(raw.hint("merge").join(detected, list(KEY)), lang)
     stop = table(spark, tables_dir, "stopwords")
     if lang == "en":
         normal = N.normalize_en(kept, stop, table(spark, tables_dir, "lemma_lexicon"))
