@@ -53,9 +53,19 @@ def generate(
     max_tokens: int,
     answer_prefix: str | None = None,
     reply_col: str = "reply",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """One greedy completion per row: (id columns, reply)."""
+    """One greedy completion per row: (id columns, reply).
+
+    Model calls cost far more than moving a prompt, so the prompts are first
+    spread round-robin over ``partitions`` tasks (default: the larger of the
+    shuffle partition count and the cluster's cores). The model stage then
+    keeps its parallelism even when its input comes from a small aggregate
+    that adaptive execution would otherwise coalesce into a few tasks.
+    """
     ids = list(id_cols)
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     schema = StructType([*[df.schema[c] for c in ids], StructField(reply_col, StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,7 +89,7 @@ def generate(
             out[reply_col] = list(replies)
             yield out
 
-    return df.select(*ids, user_col).mapInPandas(run, schema)
+    return df.select(*ids, user_col).repartition(n).mapInPandas(run, schema)
 
 
 # Per-comment topics of the labelling guide, in the guide's order.
