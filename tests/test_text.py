@@ -121,3 +121,15 @@ def test_collapse_whitespace_and_boundary_cases(value):
     from murmur.functions.repeats import collapse
 
     assert collapse(value) == R.collapse(value)
+
+
+def test_collapse_matches_python_re_on_long_word_sequences():
+    from murmur.functions.repeats import collapse
+
+    # Few distinct words and separators, so phrases of several words repeat.
+    words = ["a", "b", "ab", "ba", "a!", "!a", "_", "x1"]
+    seps = [" ", " ", "  ", "\n", "\t", " \t"]
+    rng = random.Random(11)
+    for _ in range(20_000):
+        s = "".join(rng.choice(words) + rng.choice(seps) for _ in range(rng.randint(1, 30)))
+        assert collapse(s) == R.collapse(s), repr(s)
