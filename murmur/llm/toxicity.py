@@ -24,11 +24,11 @@ BUCKETS = 1 << 20
 HELD_OUT_MODULUS, HELD_OUT = 5, 0
 MAX_TRAINING_ROWS = 20_000
 MIN_DOCUMENTS = 3
-STEPS = 150
-SPARSITY = 2.0
+STEPS = 120
+SPARSITY = 6.0
 FAIRNESS = 10.0
 THRESHOLD = 0.5
-PREFIX_BYTES = 8
+PREFIX_BYTES = 6
 
 # Terms that can stand for each other in a sentence; the first of each line is neutral.
 IDENTITY_TERMS = [
@@ -81,9 +81,10 @@ class SparseRows:
     def transposed_times(self, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * amounts[self.row], self.n)
 
-    def curvature(self) -> np.ndarray:
-        """For each column an upper bound of what it adds to the curvature of a sum of squares."""
-        sizes = np.bincount(self.row, np.abs(self.values), self.n_rows)
+    def curvature(self, cost: np.ndarray | float = 1.0) -> np.ndarray:
+        """For each column an upper bound of what it adds to the curvature of a
+        sum of squares over the rows, each times its cost."""
+        sizes = cost * np.bincount(self.row, np.abs(self.values), self.n_rows)
         return np.bincount(self.columns, np.abs(self.values) * sizes[self.row], self.n)
 
 
@@ -112,12 +113,14 @@ def fit(examples: pa.Table, steps: int = STEPS, sparsity: float = SPARSITY, fair
     changes = SparseRows(
         [place[s["gone"] + s["new"]] for s in swaps], len(kept), [np.repeat([-1.0, 1.0], [len(s["gone"]), len(s["new"])]) for s in swaps]
     )
-    pace = 1 / (x.curvature() / 4 + fairness * changes.curvature() + 1e-9)
+    # Toxic texts are few; both labels weigh the same in all.
+    cost = np.where(labels == 1, max(1.0, (n - positive) / positive), 1.0)
+    pace = 1 / (x.curvature(cost) / 4 + fairness * changes.curvature() + 1e-9)
     weights = ahead = np.zeros(len(kept))
     momentum = 1.0
     for _ in range(steps):
-        wrong = 1 / (1 + np.exp(-np.clip(x.times(ahead) + constant, -30, 30))) - labels
-        constant -= 4 * wrong.mean()
+        wrong = cost * (1 / (1 + np.exp(-np.clip(x.times(ahead) + constant, -30, 30))) - labels)
+        constant -= 4 * wrong.sum() / cost.sum()
         slope = x.transposed_times(wrong) + fairness * changes.transposed_times(changes.times(ahead))
         moved = ahead - pace * slope
         new = np.sign(moved) * np.maximum(np.abs(moved) - pace * sparsity, 0)
