@@ -68,9 +68,6 @@ def to_java(pattern: str) -> str:
     return "(?d)" + "".join(out)
 
 
-DOMAIN = to_java(PY_DOMAIN)
-URL = to_java(PY_URL)
-EMAIL = to_java(PY_EMAIL)
 PUNCTUATION = to_java(PY_PUNCTUATION)
 NUMBER = to_java(PY_NUMBER)
 WORD = f"{NOT_SPACE}+"

@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 from murmur.functions import patterns as P
 from murmur.functions.text import strip_whitespace
 
-FENCE = f"```(?:json)?{P.SPACE}*([\\s\\S]*?)```"
+FENCE = "```"
 SENTINEL = "␞candidate-end␞"
 
 
 def json_candidate(reply: Column | str) -> Column:
     """The text that should hold the JSON value, trimmed; null for null."""
     t = F.col(reply) if isinstance(reply, str) else reply
-    fenced = F.regexp_extract(t, FENCE, 1)
-    has_fence = t.rlike(FENCE)
+    opened = F.instr(t, FENCE)
+    inside = F.when(opened > 0, t.substr(opened + len(FENCE), F.length(t)))
+    inside = F.when(inside.startswith("json"), inside.substr(F.lit(5), F.length(t))).otherwise(inside)
+    closed = F.instr(inside, FENCE)
+    fenced = inside.substr(F.lit(1), closed - 1)
+    has_fence = F.coalesce(closed > 0, F.lit(False))
     length = F.length(t)
     open_sq = F.instr(t, "[")
     open_br = F.instr(t, "{")

@@ -1,23 +1,20 @@
 """Text cleaning as Column expressions.
 
 Every function takes and returns a ``Column`` and keeps null as null, except
-``word_count``, which counts null as zero words. All but ``fold_ascii`` and
-``collapse_repeats`` run as JVM expressions. NFKD decomposition is not built
-into Spark, and repeat collapsing needs an index over the text's tokens to
-avoid a quadratic regex scan, so these two run in Arrow-batched pandas UDFs.
+``word_count``, which counts null as zero words. Steps that Java's regular
+expressions can't do safely or at all run in Arrow batches (see
+``murmur.functions.cleaning``), the others as JVM expressions.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
+from murmur.functions import cleaning, repeats
 from murmur.functions import patterns as P
-from murmur.functions import repeats
 
 ColumnOrName = Column | str
 
@@ -40,31 +37,33 @@ def word_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_count(_col(text), F.lit(P.WORD)), F.lit(0)).cast("int")
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _domains_series(values: pd.Series) -> pd.Series:
+    return values.map(cleaning.domains, na_action="ignore")
+
+
+@F.pandas_udf(StringType())
+def _strip_links_series(values: pd.Series) -> pd.Series:
+    return values.map(cleaning.strip_links, na_action="ignore")
+
+
+@F.pandas_udf(StringType())
+def _fold_series(values: pd.Series) -> pd.Series:
+    return values.map(cleaning.fold_ascii, na_action="ignore")
+
+
 def extract_domains(text: ColumnOrName) -> Column:
     """Distinct domain-like strings in order of first occurrence.
 
     Expects lower-cased text. Matching runs before anything is deleted, so
     e-mail hosts, file names and run-on words such as ``ate.medo`` count.
     """
-    return F.array_distinct(F.regexp_extract_all(_col(text), F.lit(P.DOMAIN), 0))
+    return _domains_series(_col(text))
 
 
 def strip_links(text: ColumnOrName) -> Column:
     """Delete URLs, then e-mail addresses, then bare domains."""
-    out = F.regexp_replace(_col(text), P.URL, "")
-    out = F.regexp_replace(out, P.EMAIL, "")
-    return F.regexp_replace(out, P.DOMAIN, "")
-
-
-def _fold_one(value: str) -> str:
-    if value.isascii():
-        return value
-    return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
-
-
-@F.pandas_udf(StringType())
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(_fold_one, na_action="ignore")
+    return _strip_links_series(_col(text))
 
 
 def fold_ascii(text: ColumnOrName) -> Column:

@@ -93,43 +93,6 @@ def generate(
 
 
 # Per-comment topics of the labelling guide, in the guide's order.
-COMMENT_TOPICS = (
-    "scientific progress",
-    "productivity and workplace efficiency",
-    "labor displacement",
-    "education and learning",
-    "creativity",
-    "regulation and governance",
-    "AI ethics",
-    "existential risk / AGI concerns",
-    "misinformation and deepfakes",
-    "geopolitical competition",
-    "everyday AI applications",
-)
-
-# Per-video topics of the group labelling guide, in the guide's order.
-GROUP_TOPICS = (
-    "war",
-    "robots",
-    "art/video/audio",
-    "programming",
-    "devices/softwares",
-    "jobs",
-    "AI celebrities or companies",
-    "AI models",
-    "games",
-    "fears",
-    "regulamentation or laws",
-    "politics",
-    "environment",
-    "hardware",
-    "science",
-    "investment in AI",
-    "business/money",
-    "religion/spirituality",
-    "tutorial/general use",
-)
-
 # Words that mark a comment as being about AI, in English, Portuguese and Spanish.
 AI_TERMS = frozenset(
     "ai ia artificial chatbot chatbots gpt chatgpt llm model models robot robots robo robos deepfake "
@@ -190,7 +153,7 @@ def split_members(user_message: str) -> list[str]:
     return texts
 
 
-def lexicon_labels(text: str, topic_terms: dict[str, str], max_keywords: int, max_topics: int) -> dict:
+def lexicon_labels(text: str, topic_terms: dict[str, str], max_keywords: int | None, max_topics: int) -> dict:
     words = [w.lower() for w in _WORD.findall(text)]
     seen = set()
     keywords = []
@@ -216,7 +179,7 @@ class LexiconLabeller:
         out = []
         for messages in prompts:
             user = next(m["content"] for m in messages if m["role"] == "user")
-            labels = [lexicon_labels(t, COMMENT_TOPIC_TERMS, 5, 3) for t in split_members(user)]
+            labels = [lexicon_labels(t, COMMENT_TOPIC_TERMS, None, 3) for t in split_members(user)]
             out.append(json.dumps(labels, ensure_ascii=False, indent=2))
         return out
 

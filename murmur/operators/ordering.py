@@ -5,8 +5,8 @@ search language (Portuguese first), then the file, then the line. Operators
 that pick "the first" row or break ties by input order use these columns.
 
 ``global_positions`` numbers the rows of a DataFrame in a total order without
-moving them all into one task: the rows are range-partitioned on the order,
-each partition counts its rows, a prefix sum over the per-partition counts
+moving them all into one task: the rows are range-partitioned on the order and
+stored, each partition counts its rows, a prefix sum over the per-partition counts
 (one row per partition, so its size is bounded by the partition count) gives
 each partition's offset, and a row's position is its offset plus its place in
 the partition.
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.session import stored
+
 PT_FIRST = "_pt_last"
 
 
@@ -50,11 +52,10 @@ def global_positions(
     gives the same numbering. ``slices`` defaults to the session's shuffle
     partition count.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_exprs = [o for o in order]
-    ranged = df.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Rows and counts must come from the same range shuffle: one that runs again may draw other borders.
+    ranged = stored(ranged, "ordered-rows")
     ranged = ranged.withColumn("_slice", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -88,7 +88,7 @@ def report_sections(report: DataFrame) -> DataFrame:
         F.coalesce(html_escape(F.col("title")), F.lit("")),
         F.lit(' <small>'),
         F.coalesce(html_escape(F.col("channel_title")), F.lit("")),
-        F.lit("</small></h2>\n<table>\n<tr><th>Comment</th><th>AI related</th><th>Topics</th><th>Keywords</th></tr>\n"),
+        F.lit("</small></h2>\n<table>\n"),
     )
     body = F.array_join(F.transform("comments", _row), "\n")
     return report.withColumn("html", F.concat(header, body, F.lit("\n</table></section>")))

@@ -114,17 +114,15 @@ def pending(df: DataFrame, done: DataFrame | None, key: str = "comment_id") -> D
     return df.join(done_keys, df[key] == done_keys["_done_key"], "left_anti")
 
 
-def sample_rows(df: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
-    """A seeded uniform sample of min(n, count) distinct rows without replacement.
+def sample_rows(df: DataFrame, keys: Sequence[str], n: int = 10, seed: int = 0) -> DataFrame:
+    """A seeded uniform sample of min(n, count) rows without replacement.
 
-    Exact copies are merged first. Each distinct row then gets a pseudo-random
-    rank from a hash of the seed and all its columns; the n smallest win, so
-    equal seeds give equal samples. Only the n winners reach the driver-side
-    merge of the top-n.
+    ``keys`` tell the rows apart. Each row gets a pseudo-random rank from a
+    hash of the seed and its keys; the n smallest win, so equal seeds give
+    equal samples, and rows with equal contents stay separate candidates.
     """
-    cols = df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return df.distinct().withColumn("_draw", h).orderBy("_draw", *cols).limit(n).drop("_draw")
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys])
+    return df.withColumn("_draw", h).orderBy("_draw", *keys).limit(n).drop("_draw")
 
 
 def filter_language(df: DataFrame, lang: str, col: str = "detected_language") -> DataFrame:

@@ -23,26 +23,15 @@ def ordered(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_ordered(spark, tables_dir, name)
 
 
-def text_work_partitions(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy text work: small Parquet inputs are a single
-    split, so text work is spread over the cluster explicitly."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+PARTITIONS_SETTING = "spark.murmur.textPartitions"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the text-work partitions when the input has
-    fewer splits than the cluster has cores.
+    """Deal the rows out over as many partitions as the session setting
+    ``spark.murmur.textPartitions`` says, before CPU-heavy text work.
 
-    A large table already arrives in many splits; repartitioning it would
-    shuffle every text for nothing, so it is left as it is.
+    Leave it unset for tables of many splits, whose texts would be shuffled for
+    nothing. Set it where one small file feeds many cores.
     """
-    if df.isStreaming:
-        return df
-    target = text_work_partitions(df.sparkSession)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def lowered_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("_low", F.lower("text"))
+    partitions = df.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    return df if partitions is None or df.isStreaming else df.repartition(int(partitions))

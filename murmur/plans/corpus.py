@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from murmur.operators import language as L
 from murmur.operators import normalize as N
-from murmur.operators import stats as S
 from murmur.operators.selection import filter_language
 from murmur.plans.common import KEY, comments, spread, table
 
@@ -39,7 +38,7 @@ def language_detector_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     test = F.col("sample_id") % HOLDOUT_MOD == 0
     model = L.train(samples.filter(~test))
     held = samples.filter(test)
-    predicted = L.score(held, model, ["sample_id"]).join(held.select("sample_id", "lang"), "sample_id")
+    predicted = L.score(held, model, ["sample_id", "lang"])
     return L.accuracy(predicted)
 
 
@@ -52,11 +51,7 @@ def prepare_corpus(
     with that language's rules and with length metrics."""
     raw = comments(spark, tables_dir).filter(F.col("source_lang") == lang)
     model = trained_model(spark, tables_dir)
-    detected = L.score(spread(raw.select(*KEY, "text")), model, list(KEY))
-    # A key-to-key join of two tables that grow with the data: shuffle both by
-    # key rather than broadcast the comment text, so the normalisation after it
-    # runs on partitions sized by the text rather than by the small detections.
-    kept = filter_language(raw.hint("merge").join(detected, list(KEY)), lang)
+    kept = filter_language(spread(raw).withColumn("detected_language", L.detected(model, F.col("text"))), lang)
     stop = table(spark, tables_dir, "stopwords")
     if lang == "en":
         normal = N.normalize_en(kept, stop, table(spark, tables_dir, "lemma_lexicon"))
@@ -87,8 +82,9 @@ def prepare_corpus_pt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_corpus(spark, tables_dir, "pt")
 
 
-def corpus_retention(corpus_rows: DataFrame, raw_rows: DataFrame) -> DataFrame:
-    """Rows kept by the language filter out of the language's export rows."""
-    kept = corpus_rows.select(*KEY).withColumn("_kept", F.lit(True))
-    joined = raw_rows.select(*KEY).join(kept, list(KEY), "left")
-    return S.retention(joined, F.col("_kept").isNotNull(), "language")
+def language_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many comments of each source language the language filter keeps and drops."""
+    df = spread(comments(spark, tables_dir).select("source_lang", "text"))
+    kept = L.detected(trained_model(spark, tables_dir), F.col("text")) == F.col("source_lang")
+    counts = df.withColumn("_kept", kept).groupBy("source_lang").agg(F.count(F.lit(1)).alias("total"), F.count_if("_kept").alias("kept"))
+    return counts.select("source_lang", "total", "kept", (F.col("total") - F.col("kept")).alias("dropped"), (F.col("kept") / F.col("total")).alias("kept_share"))

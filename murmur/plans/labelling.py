@@ -21,8 +21,8 @@ prompt, and appends results slice by slice to a results folder:
    rows is labelled for both, as in an unbroken run).
 
 With nothing pending no model is loaded. Results without a ``comment_id``
-column are an error unless ``overwrite`` is asked for, in which case they are
-ignored for the resume check (nothing is deleted).
+column are an error unless ``overwrite`` is asked for, in which case such rows
+are ignored for the resume check (nothing is deleted).
 """
 
 from __future__ import annotations
@@ -93,15 +93,19 @@ class ClassifyRun:
     slices_done: int
 
 
-def read_results(spark: SparkSession, path: str) -> DataFrame | None:
+def read_results(spark: SparkSession, path: str, overwrite: bool = False) -> DataFrame | None:
     """The saved results with the result schema, or None when there are none.
 
-    Raises when results exist but have no ``comment_id`` column.
+    Raises when results exist but have no ``comment_id`` column. With
+    ``overwrite``, rows without a ``comment_id`` are left out instead, so what
+    later runs have saved beside them still counts.
     """
     try:
         found = spark.read.parquet(path).schema
     except AnalysisException:
         return None
+    if overwrite:
+        return spark.read.schema(RESULT_SCHEMA).parquet(path).where(F.col("comment_id").isNotNull())
     if "comment_id" not in found.fieldNames():
         raise ValueError(f"results at {path} have no comment_id column; pass overwrite=True to ignore them")
     return spark.read.schema(RESULT_SCHEMA).parquet(path)
@@ -205,12 +209,7 @@ def classify(
     count as done. ``max_slices`` stops the call after that many slices.
     """
     prompt = system_prompt if system_prompt is not None else load_prompt("comment_labelling.txt")
-    done = None
-    try:
-        done = read_results(spark, results_path)
-    except ValueError:
-        if not overwrite:
-            raise
+    done = read_results(spark, results_path, overwrite)
 
     run_id = unfinished_run(spark, results_path)
     if run_id is None:

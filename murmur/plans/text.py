@@ -67,7 +67,7 @@ def collapse_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_stopwords_en(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments without English stopwords, order and repeats kept."""
-    drop = N.stopword_list(table(spark, tables_dir, "stopwords"), "en")
+    drop = N.stopword_parts(table(spark, tables_dir, "stopwords"), "en")
     return _step(spark, tables_dir, lambda c: N.remove_stopwords(c, drop), "filtered")
 
 
@@ -79,7 +79,7 @@ def remove_stopwords_pt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment tokens replaced by their noun lemma from the lexicon."""
-    lemmas = N.lexicon_map(table(spark, tables_dir, "lemma_lexicon"))
+    lemmas = N.lemma_parts(table(spark, tables_dir, "lemma_lexicon"))
     return _step(spark, tables_dir, lambda c: N.lemmatize_text(c, lemmas), "lemmatized")
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "raw_comments", "comment_export_lines", "video_meta", "screening_replies", "label_replies",
-    "comment_labels", "scored_videos", "lang_samples", "stopwords", "lemma_lexicon",
+    "comment_labels", "scored_videos", "lang_samples", "stopwords", "lemma_lexicon", "video_channels",
 )
 
 

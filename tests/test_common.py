@@ -1,18 +1,17 @@
-"""Spreading text work over the cluster only when the input needs it."""
+"""Spreading text work over partitions when the session asks for it."""
 
 from __future__ import annotations
 
-from murmur.plans.common import spread, text_work_partitions
+from murmur.plans.common import PARTITIONS_SETTING, spread
 
 
-def test_few_splits_are_spread(spark):
+def test_rows_are_spread_only_as_the_setting_says(spark):
     df = spark.range(100).coalesce(1)
-    out = spread(df)
-    assert out.rdd.getNumPartitions() == text_work_partitions(spark)
-    assert sorted(r.id for r in out.collect()) == list(range(100))
-
-
-def test_many_splits_are_left_alone(spark):
-    df = spark.range(0, 1000, numPartitions=text_work_partitions(spark) + 3)
-    out = spread(df)
-    assert out is df
+    assert spread(df) is df
+    spark.conf.set(PARTITIONS_SETTING, "5")
+    try:
+        out = spread(df)
+        assert out.rdd.getNumPartitions() == 5
+        assert sorted(r.id for r in out.collect()) == list(range(100))
+    finally:
+        spark.conf.unset(PARTITIONS_SETTING)

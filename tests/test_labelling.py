@@ -136,3 +136,22 @@ def test_resume_labels_both_copies_of_a_repeated_comment(spark):
     assert got == want and len(got) == 9
     third = classify(spark, df, resumed, backend=BackendSpec(_exploding, "exploding"))
     assert third.pending_rows == 0 and third.run_id != first.run_id
+
+
+def test_overwrite_saves_each_comment_once(spark):
+    # Results of an older format without comment ids lie in the same folder.
+    results = new_work_dir(spark, "legacy-results")
+    spark.createDataFrame([("old label",)], "summary string").write.parquet(results)
+    df = clean_rows(spark, [("va", 10, None)])
+    classify(spark, df, results, overwrite=True)
+    classify(spark, df, results, overwrite=True)
+    saved = read_results(spark, results, overwrite=True)
+    assert saved.count() == saved.select("comment_id").distinct().count() == 10
+
+
+def test_sampled_candidates_stay_separate(spark):
+    from murmur.operators.selection import sample_rows
+
+    df = spark.range(5).selectExpr("id", "'same' AS title")
+    assert sample_rows(df, ["id"], 10).count() == 5
+    assert sample_rows(df, ["id"], 3, 1).collect() == sample_rows(df.repartition(4), ["id"], 3, 1).collect()

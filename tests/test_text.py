@@ -133,3 +133,16 @@ def test_collapse_matches_python_re_on_long_word_sequences():
     for _ in range(20_000):
         s = "".join(rng.choice(words) + rng.choice(seps) for _ in range(rng.randint(1, 30)))
         assert collapse(s) == R.collapse(s), repr(s)
+
+
+@pytest.mark.parametrize("value", ["a." * 20_000 + "com x", "a." * 20_000 + "1", "a.b-c.io_ a..com éx.io"])
+def test_long_dotted_text(spark, value):
+    assert run(spark, [value], T.extract_domains) == [R.domains(value)]
+    assert run(spark, [value], T.strip_links) == [R.strip_links(value)]
+
+
+def test_full_size_lexicon_and_stopwords(spark):
+    lexicon = spark.range(50_000).select(F.concat(F.lit("w"), "id").alias("word"), F.concat(F.lit("w"), F.col("id") + 1).alias("lemma"))
+    stop = spark.range(30_000).select(F.lit("en").alias("lang"), F.concat(F.lit("s"), "id").alias("word"))
+    df = spark.createDataFrame([("w7 s29999 w49999 other s5",), (None,)], "text string")
+    assert [r.normalized_text for r in N.normalize_en(df, stop, lexicon).collect()] == ["w8 w50000 other", None]
