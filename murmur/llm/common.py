@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.session import new_work_dir
 
 SLICE_BYTES = 2 << 20
 
@@ -45,14 +44,6 @@ def text_slices(
             start = stop
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a DataFrame to the shared work folder and read it back: it is then
-    computed once, and a lost executor costs no more than a new read."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(id_col: str, modulus: int):
     """crc32 of the id's decimal text, modulo ``modulus``: a stable split."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus

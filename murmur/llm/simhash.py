@@ -23,7 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.common import stored, text_slices
+from murmur.llm.common import text_slices
+from murmur.session import stored
 from murmur.sources.tables import read_table
 
 BITS = 64
