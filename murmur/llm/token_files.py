@@ -34,7 +34,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SHARD_TOKENS = 1 << 20
 BLOCK_BITS = 512
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_CHARS = 48
 # A space before a word belongs to it; other white space stands alone. No token of a
 # byte-level vocabulary with this split reaches over these borders.
