@@ -36,10 +36,11 @@ SHARD_TOKENS = 1 << 20
 BLOCK_BITS = 512
 REMEMBERED_CHUNKS = 1_000_000
 REMEMBERED_CHARS = 48
-# A space before a word belongs to it; other white space stands alone. No token of a
-# byte-level vocabulary with this split reaches over these borders.
+# A space before a word belongs to it; other white space stands alone, and letters end
+# at punctuation. No token of a byte-level vocabulary with this split reaches over these borders.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+CHUNK = re.compile(rf" ?[{LETTERS}]+(?=[!-/:-@\[-`{{-~])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 SHARD_SCHEMA = (
     "part int, seq int, first_token long, n_tokens long, doc_ids binary, doc_tokens binary, "
@@ -63,12 +64,13 @@ class WaveletMatrix:
         for bit in range(bits - 1, -1, -1):
             ones = (ids >> bit & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
-            per_block = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK_BITS // 8), dtype=np.uint32) if len(packed) else np.zeros(0, np.uint32)
+            counts = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK_BITS // 8))))
+            per_block = counts.reshape(-1, BLOCK_BITS // 8).sum(axis=1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(per_block)]).astype(np.uint32).tobytes())
-            low = ids[~ones]
+            low = ids.take(np.flatnonzero(~ones))
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([low, ids.take(np.flatnonzero(ones))])
         return cls(len(ids), zeros, planes, ranks)
 
     def rank(self, plane: int, at: int) -> int:
