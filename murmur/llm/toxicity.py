@@ -22,7 +22,7 @@ from murmur.sources.tables import read_table
 
 BUCKETS = 1 << 20
 HELD_OUT_MODULUS, HELD_OUT = 5, 0
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 12_000
 MIN_DOCUMENTS = 3
 STEPS = 120
 SPARSITY = 6.0
