@@ -40,7 +40,12 @@ REMEMBERED_CHARS = 48
 # at punctuation. No token of a byte-level vocabulary with this split reaches over these borders.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-CHUNK = re.compile(rf" ?[{LETTERS}]+(?=[!-/:-@\[-`{{-~])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+CHUNK = re.compile(rf" ?[{LETTERS}]++(?:(?=[!-/:-@\[-`{{-~])|[^{SPACE}]*+)| ?[^{SPACE}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORD = re.compile(rf" ?[{LETTERS}]+")
+# Byte-level vocabularies write each byte as one visible character; other bytes follow from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: b for b in VISIBLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)}.difference(VISIBLE)))}
+PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
 SHARD_SCHEMA = (
     "part int, seq int, first_token long, n_tokens long, doc_ids binary, doc_tokens binary, "
@@ -132,10 +137,10 @@ class WaveletMatrix:
         """The whole sequence, rebuilt from the last plane to the first."""
         ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for plane in range(len(self.planes) - 1, -1, -1):
-            ones = np.unpackbits(self.planes[plane], count=self.n, bitorder="little").astype(bool)
+            ones = np.unpackbits(self.planes[plane], count=self.n, bitorder="little").view(bool)
             zeros, before = self.zeros[plane], np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | ids.dtype.type(1 << len(self.planes) - 1 - plane)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << len(self.planes) - 1 - plane)
             ids = before
         return ids
 
@@ -145,7 +150,9 @@ class ChunkEncoder:
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        added = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
+        settings = json.loads(definition)
+        self.plain = settings.get("normalizer") is None and settings["pre_tokenizer"] == PLAIN_SPLIT
+        added = [t["content"] for t in settings.get("added_tokens", [])]
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.known: dict[str, bytes] = {}
 
@@ -155,8 +162,13 @@ class ChunkEncoder:
         if len(known) >= REMEMBERED_CHUNKS:
             known.clear()
         chunks = [CHUNK.findall(t) for t in texts]
-        new = list(set().union(*chunks).difference(known))
-        for chunk, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        new = set().union(*chunks).difference(known)
+        words = list(filter(WORD.fullmatch, new)) if self.plain else []
+        merge = self.library.model.tokenize  # a word needs no further splitting, only merges
+        for word in words:
+            known[word] = np.array([t.id for t in merge(word.encode().decode("latin-1").translate(BYTE_CHARS))], "<u4").tobytes()
+        others = list(new.difference(words))
+        for chunk, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[chunk] = np.array(found.ids, "<u4").tobytes()
         out = [b"".join(map(known.__getitem__, c)) for c in chunks]
         for chunk in new:
