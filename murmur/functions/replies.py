@@ -86,17 +86,24 @@ def as_variant_list(value: Column | str) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def string_list(value: Column) -> Column:
+def string_list(value: Column, source: Column | None = None) -> Column:
     """A JSON list as ``array<string>``: strings as they are, other values as
-    JSON text. Anything that is not a list gives an empty array."""
+    JSON text. Anything that is not a list gives an empty array.
+
+    ``source`` is the list's own JSON text. With it, whole numbers written as
+    fractions stay so (``1.0``); without it they lose the fraction.
+    """
     items = F.try_variant_get(value, "$", "array<variant>")
-    as_text = F.transform(
-        items,
-        lambda e: F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string")).otherwise(
-            F.to_json(e)
-        ),
-    )
-    return F.coalesce(as_text, F.array().cast("array<string>"))
+    written = F.from_json(source, "array<string>") if source is not None else None
+
+    def text(e: Column, i: Column) -> Column:
+        kind = F.schema_of_variant(e)
+        out = F.when(kind == "STRING", F.try_variant_get(e, "$", "string"))
+        if written is not None:
+            out = out.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.get(written, i))
+        return out.otherwise(F.to_json(e))
+
+    return F.coalesce(F.transform(items, text), F.array().cast("array<string>"))
 
 
 def flag(value: Column) -> Column:

@@ -19,17 +19,18 @@ LABEL_COLUMNS = ("keywords", "topics", "is_ai_related", "is_ai_generated_content
 
 
 def parse_replies(df: DataFrame, reply: str = "reply") -> DataFrame:
-    """Add ``parsed`` (VARIANT), ``kind`` and ``n_elements``."""
-    parsed = R.parse_strict(R.json_candidate(F.col(reply)))
+    """Add ``json`` (the text that should hold the labels), ``parsed`` (VARIANT), ``kind`` and ``n_elements``."""
     return (
-        df.withColumn("parsed", parsed)
+        df.withColumn("json", R.json_candidate(F.col(reply)))
+        .withColumn("parsed", R.parse_strict("json"))
         .withColumn("kind", R.json_kind("parsed"))
         .withColumn("n_elements", F.when(F.col("kind") == "list", F.size(R.as_variant_list("parsed"))).cast("int"))
     )
 
 
-def label_element(parsed: str, kind: str, reply: str, index0) -> list:
+def label_element(parsed: str, kind: str, reply: str, index0, json: str = "json") -> list:
     """Label columns for the element at 0-based ``index0`` of a parsed reply."""
+    written = F.from_json(F.get(F.from_json(F.col(json), "array<string>"), index0), "keywords string, topics string")
     items = R.as_variant_list(parsed)
     elem = F.get(items, index0)
     is_obj = F.coalesce(F.schema_of_variant(elem).startswith("OBJECT"), F.lit(False))
@@ -41,8 +42,8 @@ def label_element(parsed: str, kind: str, reply: str, index0) -> list:
         return F.try_variant_get(elem, f"$.{name}", "variant")
 
     return [
-        F.when(good, R.string_list(field("keywords"))).otherwise(empty).alias("keywords"),
-        F.when(good, R.string_list(field("topics"))).otherwise(empty).alias("topics"),
+        F.when(good, R.string_list(field("keywords"), written["keywords"])).otherwise(empty).alias("keywords"),
+        F.when(good, R.string_list(field("topics"), written["topics"])).otherwise(empty).alias("topics"),
         F.when(good, R.flag(field("is_ai_related"))).otherwise(F.lit(False)).alias("is_ai_related"),
         F.when(good, R.flag(field("is_ai_generated_content"))).otherwise(F.lit(False)).alias(
             "is_ai_generated_content"
@@ -60,7 +61,7 @@ def unpack_labels(
 ) -> DataFrame:
     """One row per member of each call with its labels and ``pos`` from 1."""
     parsed = parse_replies(calls.select(*keep, ids_col, reply), reply)
-    exploded = parsed.select(*keep, "parsed", "kind", reply, F.posexplode(ids_col).alias("_p0", "comment_id"))
+    exploded = parsed.select(*keep, "json", "parsed", "kind", reply, F.posexplode(ids_col).alias("_p0", "comment_id"))
     return exploded.select(
         *keep,
         (F.col("_p0") + 1).cast("int").alias("pos"),
@@ -73,7 +74,7 @@ def unpack_members(packs: DataFrame, member_fields: list[str], reply: str = "rep
     """Like ``unpack_labels`` for prompt packs: ``members`` is an array of
     structs in position order; each member's fields are kept."""
     parsed = parse_replies(packs.select("pack_id", "members", reply), reply)
-    exploded = parsed.select("pack_id", "parsed", "kind", reply, F.posexplode("members").alias("_p0", "_m"))
+    exploded = parsed.select("pack_id", "json", "parsed", "kind", reply, F.posexplode("members").alias("_p0", "_m"))
     return exploded.select(
         *[F.col(f"_m.{c}").alias(c) for c in member_fields],
         *label_element("parsed", "kind", reply, F.col("_p0")),

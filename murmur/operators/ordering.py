@@ -40,6 +40,27 @@ def input_order_struct(lang_col: str = "source_lang", file_col: str = "source_fi
     )
 
 
+def running_totals(df: DataFrame, groups: list[str], order: str, amount: str, slices: int | None = None) -> DataFrame:
+    """Add ``_cum``, the sum of ``amount`` up to and including each row of its
+    group in the given order, and ``_total``, the sum over the whole group.
+
+    The rows are range-partitioned and stored, so a large group is spread over
+    many tasks. Only one total for each partition and group is summed centrally.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(n, *groups, order).withColumn("_slice", F.spark_partition_id()), "ordered-values")
+    sums = ranged.groupBy(*groups, "_slice").agg(F.sum(amount).alias("_sum"))
+    in_group = Window.partitionBy(*groups)
+    before = in_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *groups, "_slice", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"), F.sum("_sum").over(in_group).alias("_total")
+    )
+    here = Window.partitionBy(*groups, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn("_here", F.sum(amount).over(here))
+    joined = summed.join(offsets, [*groups, "_slice"])
+    return joined.withColumn("_cum", F.col("_before") + F.col("_here")).drop("_slice", "_before", "_here")
+
+
 def global_positions(
     df: DataFrame,
     order: list[Column],

@@ -3,7 +3,8 @@
 Shares, top items, describe tables, correlation, histograms, kernel
 densities, monthly counts and ECDFs, each as one or a few aggregations. The
 exact quantiles are computed from a frequency table (value, count) per
-group, so repeated values are combined map-side before anything is sorted.
+group, so repeated values are combined map-side; the table is then ranked in
+ranges of values, so one group's distinct values need not fit into one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.dates import month_of
+from murmur.operators.ordering import running_totals
 
 
 def clean_double(c: Column) -> Column:
@@ -67,9 +69,7 @@ def quantiles(values: DataFrame, group_cols: Sequence[str], probs: Sequence[floa
     """
     g = list(group_cols)
     freq = values.filter(F.col("value").isNotNull()).groupBy(*g, "value").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*g).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    freq = freq.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))
-    freq = freq.withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
+    freq = running_totals(freq, g, "value", "_c").withColumn("_prev", F.col("_cum") - F.col("_c")).withColumnRenamed("_total", "_n")
     aggs = []
     for i, p in enumerate(probs):
         h = F.lit(p) * (F.col("_n") - 1)

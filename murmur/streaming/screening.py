@@ -1,8 +1,8 @@
 """Screen comments as they arrive and append clean rows.
 
-Comment files are read as a stream; the screening replies are a static
-table, reduced once to one reply per comment and joined to every micro-batch
-(a stream-static left join). Screening is stateless per row, so each batch's
+Comment files are read as a stream. The screening replies are reduced to one
+per comment and stored when the query starts; every micro-batch joins that
+table (a stream-static left join). Screening is stateless per row, so each batch's
 clean rows are appended to a Parquet table partitioned by source language.
 The file sink and the checkpoint make the output exactly-once: stopping and
 restarting the query at any point neither loses nor repeats rows.
@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 
 from murmur.operators.selection import filter_min_words
 from murmur.plans.screening import CLEAN_COLUMNS, CLEAN_SCHEMA, attach_verdicts, latest_replies
+from murmur.session import new_work_dir, stored
 
 
 def screening_stream(stream: DataFrame, replies: DataFrame) -> DataFrame:
     """The clean rows of a stream of comment rows."""
-    latest = latest_replies(replies)
+    latest = stored(latest_replies(replies), "latest-replies")
     screened = attach_verdicts(filter_min_words(stream).join(latest, "comment_id", "left"))
     return screened.filter(~F.col("is_spam")).select(*CLEAN_COLUMNS)
 
@@ -67,8 +68,6 @@ def read_screened(spark: SparkSession, output_path: str) -> DataFrame:
 def screen_comments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen the comment table as a stream until it is consumed; the result
     equals the batch screening."""
-    from murmur.session import new_work_dir
-
     source = os.path.join(tables_dir, "raw_comments.parque[t]")
     schema = spark.read.parquet(os.path.join(tables_dir, "raw_comments.parquet")).schema
     replies = spark.read.parquet(os.path.join(tables_dir, "screening_replies.parquet"))

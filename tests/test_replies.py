@@ -83,6 +83,15 @@ def test_pack_of_two_cases(spark):
     assert by_call[16][0].is_ai_related is False
 
 
+def test_fractions_stay_fractions(spark):
+    reply = 'Labels: [{"keywords": [1.0, "1.0", 2.5, -3, false], "topics": "[1.0]"}, 5, {"topics": [0.1, "0.10"]}]'
+    df = spark.createDataFrame([(1, ["a", "b", "c"], reply)], "call_id int, comment_ids array<string>, reply string")
+    rows = unpack_labels(df).orderBy("pos").collect()
+    assert rows[0].keywords == ["1.0", "1.0", "2.5", "-3", "false"] and rows[0].topics == []
+    assert rows[1].parse_status == "missing"
+    assert rows[2].topics == ["0.1", "0.10"]
+
+
 @pytest.mark.parametrize("tables", ["odd"])
 def test_unpack_matches_python(spark, tables):
     calls = spark.read.parquet(f"{data_dir(tables)}/label_replies.parquet")

@@ -94,4 +94,4 @@ def test_sample_is_seeded_and_bounded(spark):
     df = spark.createDataFrame([("a",), ("b",), ("c",)], "video_id string")
     from murmur.operators.selection import sample_rows
 
-    assert sample_rows(df, 10, 1).count() == 3
+    assert sample_rows(df, ["video_id"], 10, 1).count() == 3
