@@ -195,3 +195,14 @@ def test_nothing_to_learn_keeps_documents(spark, module):
     model = module.train(docs, labels)
     kept = module.only_good(docs, model) if module is quality else module.without_toxic(docs, model)
     assert kept.count() == len(ODD) and kept.columns == docs.columns
+
+
+def test_byte_encoder_matches_the_library_on_odd_text():
+    with open(model_file(token_files.TOKENIZER_FILE), encoding="utf-8") as f:
+        encoder = token_files.ChunkEncoder(f.read())
+    pieces = ["a", "the", "é", "ƻ", "漢", "1", "'s", ",", "[", " ", "  ", "\n", "\t", "\0", "\xa0", "\u3000", "\x1c", "<|endoftext|>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        want = encoder.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == want, repr(text)
