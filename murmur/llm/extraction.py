@@ -63,8 +63,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     around it. A label is a tag with its class and id; ``!`` marks elements
     beside the article. Character references are decoded, white space is one space."""
     stack: list[str] = []
+    before: list[list[str]] = []  # by open element: the text before it, if its line goes on after it
     text: list[str] = []
-    at = 0
+    at = n_inline = 0
 
     def block() -> Iterator[tuple[tuple[str, ...], str]]:
         words = " ".join("".join(text).split())
@@ -72,25 +73,40 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if words:
             yield tuple(stack), words
 
+    def close(depth: int) -> Iterator[tuple[tuple[str, ...], str]]:
+        while len(stack) > depth:
+            yield from block()
+            stack.pop()
+            text.extend(before.pop())
+
     for token in TOKEN.finditer(page):
         text.append(html.unescape(page[at : token.start()]))
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if not tag or tag in INLINE:
+        inline = tag in INLINE
+        if not tag or inline and (tag in EMPTY or not n_inline and (token["end"] or not _beside(tag, token["attributes"] or ""))):
             if tag == "br":
                 text.append(" ")
-            if not _beside(tag, token["attributes"] or "") or token["end"]:
-                continue
-        yield from block()
+            continue
+        if not inline:
+            yield from block()
         if token["end"]:
             names = [_tag(x) for x in stack]
             if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
+                yield from close(len(names) - 1 - names[::-1].index(tag))
         elif tag not in EMPTY and tag not in ("html", "body"):
-            if stack and (_tag(stack[-1]) in HEADINGS | {"p"} or tag == _tag(stack[-1]) in ("li", "dt", "dd", "tr", "td", "th", "option")):
-                stack.pop()  # these end where the next one starts
+            top = len(stack) - 1
+            while not inline and n_inline and top >= 0 and _tag(stack[top]) in INLINE:
+                top -= 1
+            if not inline and top >= 0 and (_tag(stack[top]) in HEADINGS | {"p"} or tag == _tag(stack[top]) in ("li", "dt", "dd", "tr", "td", "th", "option")):
+                yield from close(top)  # these end where the next one starts
+            before.append(text[:] if inline else [])
+            if inline:
+                text.clear()
             stack.append(_label(tag, token["attributes"]))
+        n_inline = sum(_tag(x) in INLINE for x in stack)
     text.append(html.unescape(page[at:]))
+    yield from close(0)
     yield from block()
 
 

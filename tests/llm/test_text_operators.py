@@ -145,6 +145,18 @@ def test_article_text(spark):
     assert (got[20], got[21], got[22]) == ("", "", "bare text")
 
 
+def article(page, *others):
+    """The article of a page, read with the wrapper of this page and others."""
+    pages = [page, *others]
+    return extraction.main_text(page, extraction.main_part(extraction.infer_wrapper(pages), len(pages)))
+
+
+def test_text_goes_on_after_inline_elements_beside_the_article():
+    assert article('<article><p>a <i class="comment"></i> b</p></article>') == "a b"
+    assert article('<article><p>a</p><a class="share">Share</a><p>b</p><p>c</p></article>') == "a\nb\nc"
+    assert article('<article><p>a <span class="share">x <span>y</span> z</span> b<p>c <b class="ad">x<p>d</article>') == "a b\nc\nd"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     wrapper = extraction.infer_wrapper(["<h1>a</h1><p>x<p>y", "<h1>b</h1><h2>sub</h2><p>x"])
     assert extraction.expression(wrapper) == "h1(#) h2(\"sub\")? p(#)+"
