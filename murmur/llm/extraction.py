@@ -18,6 +18,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -45,12 +46,19 @@ INLINE = set(
     "time tt u var wbr".split()
 )
 EMPTY = set("area base col embed hr img input link meta param source track wbr br".split())
-# Elements and class names beside the article.
-BESIDE_TAGS = set("head nav footer aside form button select dialog menu".split())
-BESIDE_NAMES = set(
-    "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
-    "cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing social related recommended comment comments "
-    "reply replies pagination pager widget login signup search toolbar copyright hidden".split()
+# Elements beside the article, and whole class names, ids and roles of such elements.
+NEVER_TEXT_TAGS = set("head nav footer button select menu".split())
+BESIDE_TAGS = NEVER_TEXT_TAGS | set("aside form dialog".split())
+COMMENT_NAMES = set(
+    "comment comments reply replies respond comment-list commentlist comment-form comment-section comments-area comments-section disqus_thread".split()
+)
+BESIDE_NAMES = COMMENT_NAMES | set(
+    "ad ads advert adverts advertisement ad-slot ad-container ad-banner ad-wrapper adsbygoogle banner sponsor sponsored promo nav navbar navigation "
+    "main-nav site-nav site-navigation main-navigation post-navigation nav-links menu main-menu breadcrumb breadcrumbs sidebar side-bar widget-area "
+    "footer site-footer page-footer contentinfo complementary cookie cookies cookie-banner cookie-notice cookie-consent consent notice notices alert "
+    "popup modal newsletter newsletter-signup subscribe share sharing share-buttons social-share sharedaddy social social-links social-icons related "
+    "related-posts related-articles recommended pagination pager widget login signup search search-form searchform toolbar copyright hidden "
+    "icon-comment icon-share".split()
 )
 MAIN_TAGS = {"article", "main"}
 MAIN_NAMES = {"article", "post", "entry", "story", "content", "main", "body"}
@@ -58,22 +66,54 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PROSE = HEADINGS | {"p", "li", "blockquote", "pre", "td", "th", "dd", "dt"}
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page in order, each with the labels of the elements
-    around it. A label is a tag with its class and id; ``!`` marks elements
-    beside the article. Character references are decoded, white space is one space."""
-    stack: list[str] = []
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element of a page. Its label is its tag with the words of its class, id
+    and role; ``!`` marks elements beside the article. ``size`` counts characters
+    outside of links."""
+
+    tag: str
+    label: str
+    names: frozenset[str]
+    size: int = 0
+
+
+def blocks(page: str) -> list[tuple[tuple[Element, ...], str]]:
+    """The text blocks of a page in order, each with the elements around it.
+    Character references are decoded, white space is one space.
+
+    What holds most of the page's text isn't beside the article, whatever its
+    name; only readers' comments can be longer than the article.
+    """
+    found = list(_blocks(page))
+    total = sum(size for path, _, size in found if not any(e.tag in NEVER_TEXT_TAGS for e in path))
+    for path, _, size in found:
+        for e in path:
+            e.size += size
+    for path, _, _ in found:
+        for e in path:
+            large = 2 * e.size > total and e.tag not in NEVER_TEXT_TAGS and (e.tag not in INLINE or e is not path[-1])
+            if large and e.label[0] == "!" and (e.size == total or not e.names & COMMENT_NAMES):
+                e.label = e.label[1:]
+    return [(path, text) for path, text, _ in found]
+
+
+def _blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str, int]]:
+    stack: list[Element] = []
     before: list[list[str]] = []  # by open element: the text before it, if its line goes on after it
     text: list[str] = []
-    at = n_inline = 0
+    at = n_inline = linked = 0
+    in_link = False
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[Element, ...], str, int]]:
+        nonlocal linked
         words = " ".join("".join(text).split())
         text.clear()
         if words:
-            yield tuple(stack), words
+            yield tuple(stack), words, max(0, len(words) - linked)
+        linked = 0
 
-    def close(depth: int) -> Iterator[tuple[tuple[str, ...], str]]:
+    def close(depth: int) -> Iterator[tuple[tuple[Element, ...], str, int]]:
         while len(stack) > depth:
             yield from block()
             stack.pop()
@@ -81,30 +121,33 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
     for token in TOKEN.finditer(page):
         text.append(html.unescape(page[at : token.start()]))
+        linked += in_link and len(text[-1])
         at = token.end()
         tag = (token["tag"] or "").lower()
+        if tag == "a":
+            in_link = not token["end"] and "href" in token["attributes"].lower()
         inline = tag in INLINE
-        if not tag or inline and (tag in EMPTY or not n_inline and (token["end"] or not _beside(tag, token["attributes"] or ""))):
+        if not tag or inline and (tag in EMPTY or not n_inline and (token["end"] or _label(tag, token["attributes"])[0][0] != "!")):
             if tag == "br":
                 text.append(" ")
             continue
         if not inline:
             yield from block()
         if token["end"]:
-            names = [_tag(x) for x in stack]
+            names = [x.tag for x in stack]
             if tag in names:
                 yield from close(len(names) - 1 - names[::-1].index(tag))
         elif tag not in EMPTY and tag not in ("html", "body"):
             top = len(stack) - 1
-            while not inline and n_inline and top >= 0 and _tag(stack[top]) in INLINE:
+            while not inline and n_inline and top >= 0 and stack[top].tag in INLINE:
                 top -= 1
-            if not inline and top >= 0 and (_tag(stack[top]) in HEADINGS | {"p"} or tag == _tag(stack[top]) in ("li", "dt", "dd", "tr", "td", "th", "option")):
+            if not inline and top >= 0 and (stack[top].tag in HEADINGS | {"p"} or tag == stack[top].tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
                 yield from close(top)  # these end where the next one starts
             before.append(text[:] if inline else [])
             if inline:
                 text.clear()
-            stack.append(_label(tag, token["attributes"]))
-        n_inline = sum(_tag(x) in INLINE for x in stack)
+            stack.append(Element(tag, *_label(tag, token["attributes"])))
+        n_inline = sum(x.tag in INLINE for x in stack)
     text.append(html.unescape(page[at:]))
     yield from close(0)
     yield from block()
@@ -114,19 +157,16 @@ def _tag(label: str) -> str:
     return label.lstrip("!").split(".")[0]
 
 
-def _names(attributes: str) -> list[str]:
-    return [w for found in NAMED.findall(attributes) for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", "".join(found))] if attributes else []
-
-
-def _beside(tag: str, attributes: str) -> bool:
-    if tag in BESIDE_TAGS:
-        return True
-    return bool(attributes) and (any(n.lower() in BESIDE_NAMES for n in _names(attributes)) or bool(HIDDEN.search(attributes)))
-
-
-def _label(tag: str, attributes: str) -> str:
-    names = ".".join([tag, *_names(attributes)])
-    return "!" + names if _beside(tag, attributes) else names
+@lru_cache(maxsize=4096)
+def _label(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's label and its whole names in lower case."""
+    found = ["".join(x) for x in NAMED.findall(attributes)] if attributes else []
+    names = frozenset(n.lower() for x in found for n in x.split())
+    if tag in MAIN_TAGS:  # their classes often differ by page
+        return tag, names
+    label = ".".join([tag, *(w for x in found for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", x))])
+    beside = tag in BESIDE_TAGS or names & BESIDE_NAMES or attributes and HIDDEN.search(attributes)
+    return ("!" + label if beside else label), names
 
 
 @dataclass
@@ -157,15 +197,15 @@ def page_tree(page: str) -> Part:
     """A page as a wrapper that fits this page."""
     root = Part("")
     open_parts: list[Part] = [root]
+    before: tuple[Element, ...] = ()
     for path, text in blocks(page):
         shared = 0
-        while shared < min(len(path), len(open_parts) - 1) and open_parts[shared + 1].label == path[shared] and (
-            shared < len(path) - 1 or _tag(path[shared]) not in PROSE
-        ):
+        while shared < min(len(path), len(before)) and path[shared] is before[shared]:
             shared += 1
+        before = path
         del open_parts[shared + 1 :]
-        for label in path[shared:]:
-            open_parts[-1].groups.append(Group([part := Part(label)]))
+        for element in path[shared:]:
+            open_parts[-1].groups.append(Group([part := Part(element.label)]))
             open_parts.append(part)
         open_parts[-1].groups.append(Group([Part("#", text=text, size=len(text))]))
     return _folded(root)
@@ -280,7 +320,7 @@ def main_text(page: str, wrapper: dict[str, list[list[str]]]) -> str:
     def kept(path: tuple[str, ...]) -> bool:
         return path not in without and not any(x.startswith("!") for x in path) and any(path[: len(p)] == p for p in inside)
 
-    found = list(blocks(page))
+    found = [(tuple(e.label for e in path), text) for path, text in blocks(page)]
     lines = [text for path, text in found if kept(path)]
     if not lines and found:  # this page isn't built like the sample
         own = main_part(page_tree(page), 1)

@@ -157,6 +157,26 @@ def test_text_goes_on_after_inline_elements_beside_the_article():
     assert article('<article><p>a <span class="share">x <span>y</span> z</span> b<p>c <b class="ad">x<p>d</article>') == "a b\nc\nd"
 
 
+@pytest.mark.parametrize(
+    "start,end",
+    [
+        ('<article class="post category-social">', "</article>"),
+        ('<div id="content" class="no-sidebar">', "</div>"),
+        ('<main class="has-comments">', "</main>"),
+        ('<article class="comment">', "</article>"),
+        ('<form id="page"><div>', "</div></form>"),
+        ('<div class="widget">', "</div>"),
+    ],
+)
+def test_names_do_not_remove_the_article(start, end):
+    page = f'<head><title>A long title of the page</title></head><nav><a href="/">Home and more</a></nav>{start}<p>first line</p><p>second</p>{end}'
+    assert article(page + '<div class="ad">buy</div>') == "first line\nsecond"
+
+
+def test_long_comments_are_not_the_article():
+    assert article('<div class="text"><p>short</p></div><div id="comments"><p>a much longer comment</p></div>') == "short"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     wrapper = extraction.infer_wrapper(["<h1>a</h1><p>x<p>y", "<h1>b</h1><h2>sub</h2><p>x"])
     assert extraction.expression(wrapper) == "h1(#) h2(\"sub\")? p(#)+"
