@@ -172,12 +172,11 @@ def _label(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
 @dataclass
 class Part:
     """One place of a wrapper: an element with its groups of parts, or a text.
-    ``text`` is the text that all pages share there, None for a slot."""
+    ``texts`` are the texts that stood there, each with its pages as a bit set."""
 
     label: str
     groups: list[Group] = field(default_factory=list)
-    text: str | None = None
-    size: int = 0
+    texts: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -193,8 +192,8 @@ class Group:
         return tuple(p.label for p in self.parts)
 
 
-def page_tree(page: str) -> Part:
-    """A page as a wrapper that fits this page."""
+def page_tree(page: str, number: int = 0) -> Part:
+    """A page as a wrapper that fits this page, the sample page of that number."""
     root = Part("")
     open_parts: list[Part] = [root]
     before: tuple[Element, ...] = ()
@@ -207,7 +206,7 @@ def page_tree(page: str) -> Part:
         for element in path[shared:]:
             open_parts[-1].groups.append(Group([part := Part(element.label)]))
             open_parts.append(part)
-        open_parts[-1].groups.append(Group([Part("#", text=text, size=len(text))]))
+        open_parts[-1].groups.append(Group([Part("#", texts={text: 1 << number})]))
     return _folded(root)
 
 
@@ -231,7 +230,7 @@ def _folded(part: Part) -> Part:
 def _aligned(a: Part, b: Part) -> Part:
     """The wrapper that fits whatever either of two wrappers fits."""
     if a.label == "#":
-        return Part("#", text=a.text if a.text == b.text else None, size=a.size + b.size)
+        return Part("#", texts=a.texts | {t: pages | a.texts.get(t, 0) for t, pages in b.texts.items()})
     rows, columns = len(a.groups), len(b.groups)
     best = [[0] * (columns + 1) for _ in range(rows + 1)]
     for i in range(rows - 1, -1, -1):
@@ -257,8 +256,8 @@ def _aligned(a: Part, b: Part) -> Part:
 def infer_wrapper(pages: list[str]) -> Part:
     """Align pages one by one to a wrapper that fits them all."""
     wrapper = page_tree(pages[0]) if pages else Part("")
-    for page in pages[1:]:
-        wrapper = _aligned(wrapper, page_tree(page))
+    for number, page in enumerate(pages[1:], 1):
+        wrapper = _aligned(wrapper, page_tree(page, number))
     return wrapper
 
 
@@ -268,34 +267,40 @@ def expression(part: Part) -> str:
     out = []
     for g in part.groups:
         inner = " ".join(
-            (json.dumps(p.text, ensure_ascii=False) if p.text is not None else "#") if p.label == "#" else f"{p.label}({expression(p)})" for p in g.parts
+            (json.dumps(*p.texts, ensure_ascii=False) if len(p.texts) == 1 else "#") if p.label == "#" else f"{p.label}({expression(p)})" for p in g.parts
         )
         marks = "+" * g.repeated + "?" * g.optional
         out.append(f"({inner}){marks}" if marks and len(g.parts) > 1 else inner + marks)
     return " ".join(out)
 
 
-def main_part(wrapper: Part, n_pages: int) -> dict[str, list[list[str]]]:
+def main_part(wrapper: Part, n_pages: int) -> dict[str, list]:
     """Where the article stands: ``inside``, the paths of its elements, and
-    ``without``, the paths of fixed texts in them that belong to the template.
+    ``without``, the paths and texts of the template: those on all of at least
+    three sample pages.
 
     The article is what stands in elements named as such; without any, it is
     the element that directly holds most of the text.
     """
     named: dict[tuple[str, ...], int] = {}
     direct: dict[tuple[str, ...], int] = {}
-    fixed: list[tuple[str, ...]] = []
+    fixed: list[tuple[tuple[str, ...], str]] = []
+    varied = False
 
     def walk(part: Part, path: tuple[str, ...], main: tuple[str, ...] | None) -> int:
+        nonlocal varied
         total = 0
         for g in part.groups:
             for p in g.parts:
                 if p.label == "#":
-                    total += p.size
+                    size = sum(len(t) * pages.bit_count() for t, pages in p.texts.items())
+                    total += size
                     holder = path[:-1] if path and _tag(path[-1]) in PROSE else path
-                    direct[holder] = direct.get(holder, 0) + p.size
-                    if p.text is not None and n_pages >= 3 and not (g.repeated or g.optional) and path and _tag(path[-1]) not in PROSE:
-                        fixed.append(path)
+                    direct[holder] = direct.get(holder, 0) + size
+                    shared = [t for t, pages in p.texts.items() if pages.bit_count() == n_pages >= 3]
+                    varied |= len(shared) < len(p.texts)
+                    if path and _tag(path[-1]) not in PROSE:
+                        fixed.extend((path, t) for t in shared)
                 elif not p.label.startswith("!"):
                     inner = (*path, p.label)
                     is_main = _tag(p.label) in MAIN_TAGS or MAIN_NAMES & {x.lower() for x in p.label.split(".")[1:]}
@@ -308,20 +313,19 @@ def main_part(wrapper: Part, n_pages: int) -> dict[str, list[list[str]]]:
     walk(wrapper, (), None)
     articles = [p for p in named if _tag(p[-1]) in MAIN_TAGS and named[p]] or [p for p in named if named[p]]
     inside = articles or ([max(direct, key=lambda p: (direct[p], p))] if direct else [()])
-    varied = any(p not in fixed for p in direct)
-    return {"inside": [list(p) for p in inside], "without": [list(p) for p in fixed] if varied else []}
+    return {"inside": [list(p) for p in inside], "without": [[list(p), t] for p, t in fixed] if varied else []}
 
 
-def main_text(page: str, wrapper: dict[str, list[list[str]]]) -> str:
+def main_text(page: str, wrapper: dict[str, list]) -> str:
     """The blocks of a page that belong to the article, one to a line."""
     inside = [tuple(p) for p in wrapper["inside"]]
-    without = {tuple(p) for p in wrapper["without"]}
+    without = {(tuple(p), t) for p, t in wrapper["without"]}
 
-    def kept(path: tuple[str, ...]) -> bool:
-        return path not in without and not any(x.startswith("!") for x in path) and any(path[: len(p)] == p for p in inside)
+    def kept(path: tuple[str, ...], text: str) -> bool:
+        return (path, text) not in without and not any(x.startswith("!") for x in path) and any(path[: len(p)] == p for p in inside)
 
     found = [(tuple(e.label for e in path), text) for path, text in blocks(page)]
-    lines = [text for path, text in found if kept(path)]
+    lines = [text for path, text in found if kept(path, text)]
     if not lines and found:  # this page isn't built like the sample
         own = main_part(page_tree(page), 1)
         if own != wrapper:

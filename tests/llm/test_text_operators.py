@@ -177,6 +177,14 @@ def test_long_comments_are_not_the_article():
     assert article('<div class="text"><p>short</p></div><div id="comments"><p>a much longer comment</p></div>') == "short"
 
 
+def test_only_texts_of_all_sample_pages_belong_to_the_template():
+    pages = [f"<article><p>text {i}</p><div>Our slogan</div></article>" for i in range(6)]
+    caption = "<article><p>text</p><figcaption>{}</figcaption><div>{}</div></article>"
+    assert article(caption.format("A lake", "Our slogan"), *pages) == "text\nA lake"
+    wrapper = extraction.main_part(extraction.infer_wrapper([caption.format("A lake", "Our slogan"), *pages]), 7)
+    assert extraction.main_text(caption.format("A hill", "Not a slogan"), wrapper) == "text\nA hill\nNot a slogan"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     wrapper = extraction.infer_wrapper(["<h1>a</h1><p>x<p>y", "<h1>b</h1><h2>sub</h2><p>x"])
     assert extraction.expression(wrapper) == "h1(#) h2(\"sub\")? p(#)+"
