@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -31,6 +32,7 @@ from murmur.sources.tables import read_table
 
 SAMPLE_PAGES = 8
 LONGEST_GROUP = 3
+NEARLY_ALL = 0.95
 
 ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 TOKEN = re.compile(
@@ -279,43 +281,50 @@ def main_part(wrapper: Part, n_pages: int) -> dict[str, list]:
     ``without``, the paths and texts of the template: those on all of at least
     three sample pages.
 
-    The article is what stands in elements named as such; without any, it is
-    the element that directly holds most of the text.
+    The article is what stands in article or main elements; without any, it is
+    the smallest element that holds nearly all text that differs by page.
     """
-    named: dict[tuple[str, ...], int] = {}
-    direct: dict[tuple[str, ...], int] = {}
+    articles: dict[tuple[str, ...], None] = {}
+    sizes: list[tuple[tuple[str, ...], int, int]] = []  # path of a text, its size, and of that what differs by page
     fixed: list[tuple[tuple[str, ...], str]] = []
-    varied = False
-
-    def walk(part: Part, path: tuple[str, ...], main: tuple[str, ...] | None) -> int:
-        nonlocal varied
-        total = 0
-        for g in part.groups:
-            for p in g.parts:
-                if p.label == "#":
-                    size = sum(len(t) * pages.bit_count() for t, pages in p.texts.items())
-                    total += size
-                    holder = path[:-1] if path and _tag(path[-1]) in PROSE else path
-                    direct[holder] = direct.get(holder, 0) + size
-                    shared = [t for t, pages in p.texts.items() if pages.bit_count() == n_pages >= 3]
-                    varied |= len(shared) < len(p.texts)
-                    if path and _tag(path[-1]) not in PROSE:
-                        fixed.extend((path, t) for t in shared)
-                elif not p.label.startswith("!"):
-                    inner = (*path, p.label)
-                    is_main = _tag(p.label) in MAIN_TAGS or MAIN_NAMES & {x.lower() for x in p.label.split(".")[1:]}
-                    size = walk(p, inner, main or (inner if is_main else None))
-                    if is_main and main is None:
-                        named[inner] = named.get(inner, 0) + size
-                    total += size
-        return total
-
-    walk(wrapper, (), None)
-    articles = [p for p in named if _tag(p[-1]) in MAIN_TAGS and named[p]] or [p for p in named if named[p]]
-    inside = articles or ([max(direct, key=lambda p: (direct[p], p))] if direct else [()])
+
+    def walk(part: Part, path: tuple[str, ...], in_article: bool) -> None:
+        for p in (p for g in part.groups for p in g.parts):
+            if p.label == "#":
+                shared = [t for t, pages in p.texts.items() if pages.bit_count() == n_pages > 1]
+                size = sum(len(t) * pages.bit_count() for t, pages in p.texts.items())
+                sizes.append((path, size, size - n_pages * sum(map(len, shared))))
+                if n_pages >= 3 and path and _tag(path[-1]) not in PROSE:
+                    fixed.extend((path, t) for t in shared)
+            elif not p.label.startswith("!"):
+                inner = (*path, p.label)
+                if p.label in MAIN_TAGS and not in_article:
+                    articles[inner] = None
+                walk(p, inner, in_article or p.label in MAIN_TAGS)
+
+    walk(wrapper, (), False)
+    varied = [(path, size) for path, _, size in sizes if size]
+    inside = list(articles) or [_smallest_holder(varied or [(path, size) for path, size, _ in sizes])]
     return {"inside": [list(p) for p in inside], "without": [[list(p), t] for p, t in fixed] if varied else []}
 
 
+def _smallest_holder(sizes: list[tuple[tuple[str, ...], int]]) -> tuple[str, ...]:
+    """The innermost element with nearly all text and the titles, which are the
+    headings of the highest level. Of several, one that is named as an article."""
+    total = sum(size for _, size in sizes)
+    title = min((_tag(x) for path, _ in sizes for x in path if _tag(x) in HEADINGS), default="")
+    held: Counter[tuple[str, ...]] = Counter()
+    titles: Counter[tuple[str, ...]] = Counter()
+    for path, size in sizes:
+        tags = [_tag(x) for x in path]
+        for n in range(1 + next((i for i, tag in enumerate(tags) if tag in PROSE), len(tags))):
+            held[path[:n]] += size
+            titles[path[:n]] += title in tags
+    holders = [p for p in held if held[p] >= NEARLY_ALL * total and titles[p] == titles[()]]
+    named = [p for p in holders if p and MAIN_NAMES & {x.lower() for x in p[-1].split(".")[1:]}]
+    return max(named or holders, key=len, default=())
+
+
 def main_text(page: str, wrapper: dict[str, list]) -> str:
     """The blocks of a page that belong to the article, one to a line."""
     inside = [tuple(p) for p in wrapper["inside"]]

@@ -185,6 +185,17 @@ def test_only_texts_of_all_sample_pages_belong_to_the_template():
     assert extraction.main_text(caption.format("A hill", "Not a slogan"), wrapper) == "text\nA hill\nNot a slogan"
 
 
+def test_article_is_the_smallest_element_with_nearly_all_text():
+    text = ("words of the story " * 20).strip()
+    pages = [
+        f'<div>Site</div><div class="post-meta">By A{i}</div><div class="a"><h1>Title {i}</h1><div class="b"><p>{i} {text}</p></div>'
+        f'<div class="c"><p>{text} {i}</p></div></div>'
+        for i in range(4)
+    ]
+    assert article(*pages) == f"Title 0\n0 {text}\n{text} 0"
+    assert article(f'<div class="post-meta">By Ann</div><div class="text">{text}</div>') == text
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     wrapper = extraction.infer_wrapper(["<h1>a</h1><p>x<p>y", "<h1>b</h1><h2>sub</h2><p>x"])
     assert extraction.expression(wrapper) == "h1(#) h2(\"sub\")? p(#)+"
