@@ -6,9 +6,9 @@ part that one page lacks is optional, a part that follows itself is a repeated
 group, and different texts at one place are a text slot. The result is a regular
 expression without alternatives, such as ``nav(ul(li(#)+)) article(h1(#) p(#)+)``.
 
-The slots of the wrapper's main part hold the article. All pages of the host are
-then read with the wrapper; parts that no sample page had count as optional
-parts of where they stand.
+The text slots of the wrapper's main part hold the article. All pages of the host
+are then matched with the wrapper; parts that no sample page had count as optional
+parts of where they stand. Texts that the wrapper knows as fixed are left out.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import pandas as pd
 import pyarrow as pa
@@ -276,36 +277,58 @@ def expression(part: Part) -> str:
     return " ".join(out)
 
 
-def main_part(wrapper: Part, n_pages: int) -> dict[str, list]:
-    """Where the article stands: ``inside``, the paths of its elements, and
-    ``without``, the paths and texts of the template: those on all of at least
-    three sample pages.
+def main_part(wrapper: Part, n_pages: int) -> dict:
+    """What pages are matched with: the wrapper's elements as nested dicts.
+
+    ``kind`` is ``in`` for the article, ``way`` for what is around it and ``out``
+    for the rest; ``fixed`` are texts of the template, which stand on all (three at
+    least) sample pages that have an article; ``again`` is where the next part of
+    the page is looked for first, the start of the group if it repeats.
 
     The article is what stands in article or main elements; without any, it is
     the smallest element that holds nearly all text that differs by page.
     """
-    articles: dict[tuple[str, ...], None] = {}
-    sizes: list[tuple[tuple[str, ...], int, int]] = []  # path of a text, its size, and of that what differs by page
-    fixed: list[tuple[tuple[str, ...], str]] = []
+    articles: set[tuple[str, ...]] = set()
+    slots: list[tuple[tuple[str, ...], dict[str, int]]] = []
 
     def walk(part: Part, path: tuple[str, ...], in_article: bool) -> None:
         for p in (p for g in part.groups for p in g.parts):
             if p.label == "#":
-                shared = [t for t, pages in p.texts.items() if pages.bit_count() == n_pages > 1]
-                size = sum(len(t) * pages.bit_count() for t, pages in p.texts.items())
-                sizes.append((path, size, size - n_pages * sum(map(len, shared))))
-                if n_pages >= 3 and path and _tag(path[-1]) not in PROSE:
-                    fixed.extend((path, t) for t in shared)
+                slots.append((path, p.texts))
             elif not p.label.startswith("!"):
                 inner = (*path, p.label)
                 if p.label in MAIN_TAGS and not in_article:
-                    articles[inner] = None
+                    articles.add(inner)
                 walk(p, inner, in_article or p.label in MAIN_TAGS)
 
     walk(wrapper, (), False)
-    varied = [(path, size) for path, _, size in sizes if size]
-    inside = list(articles) or [_smallest_holder(varied or [(path, size) for path, size, _ in sizes])]
-    return {"inside": [list(p) for p in inside], "without": [[list(p), t] for p, t in fixed] if varied else []}
+    if not articles:
+        sizes = [(path, sum(len(t) * p.bit_count() for t, p in texts.items() if p.bit_count() < n_pages or n_pages == 1)) for path, texts in slots]
+        if not any(size for _, size in sizes):
+            sizes = [(path, sum(map(len, texts))) for path, texts in slots]
+        articles = {_smallest_holder([(path, size) for path, size in sizes if size])}
+    around = {path[:n] for path in articles for n in range(len(path))}
+    own = [pages for path, texts in slots if any(path[:n] in articles for n in range(len(path) + 1)) for pages in texts.values()]
+    with_article = reduce(or_, own, 0)
+    has_template = with_article.bit_count() >= 3 and any(pages & with_article != with_article for pages in own)
+
+    def place(part: Part, path: tuple[str, ...], in_article: bool) -> dict:
+        in_article = in_article or path in articles
+        kind = "in" if in_article else "way" if path in around else "out"
+        fixed: list[str] = []
+        parts: list[dict] = []
+        for g in part.groups if kind != "out" else []:
+            first = len(parts)
+            for p in g.parts:
+                if p.label == "#":
+                    fixed += [t for t, pages in p.texts.items() if in_article and has_template and pages & with_article == with_article]
+                elif not p.label.startswith("!"):
+                    parts.append(place(p, (*path, p.label), in_article) | {"again": first if g.repeated else len(parts)})
+        if in_article and not any(p["fixed"] or p["parts"] for p in parts):
+            parts = []  # all of it is text of the article
+        return {"label": part.label, "kind": kind, "fixed": fixed, "parts": parts}
+
+    return place(wrapper, (), False)
 
 
 def _smallest_holder(sizes: list[tuple[tuple[str, ...], int]]) -> tuple[str, ...]:
@@ -325,20 +348,50 @@ def _smallest_holder(sizes: list[tuple[tuple[str, ...], int]]) -> tuple[str, ...
     return max(named or holders, key=len, default=())
 
 
-def main_text(page: str, wrapper: dict[str, list]) -> str:
+class Match:
+    """A page's element and the part of the wrapper that it was matched with."""
+
+    __slots__ = ("at", "fixed", "kind", "parts")
+
+    def __init__(self, kind: str, part: dict):
+        self.kind, self.parts, self.fixed, self.at = kind, part.get("parts", ()), part.get("fixed", ()), 0
+
+    def inner(self, label: str) -> Match:
+        """Match the next element in this one: with the next part of its label, or else an earlier one."""
+        for part in (*self.parts[self.at :], *self.parts[: self.at]) if self.parts else ():
+            if part["label"] == label:
+                self.at = part["again"]
+                return Match(part["kind"], part)
+        kind = self.kind if self.kind in ("in", "out") else "in" if label in MAIN_TAGS else "new"
+        return Match(kind, {})
+
+
+def _matched(found: list[tuple[tuple[Element, ...], str]], wrapper: dict) -> tuple[list[str], dict[str, int]]:
+    """The article's texts, and how much text there is of each kind."""
+    root = Match(wrapper["kind"], wrapper)
+    matches: dict[Element, Match] = {}
+    lines: list[str] = []
+    sizes = {"in": 0, "way": 0, "out": 0, "new": 0}
+    for path, text in found:
+        if any(e.label[0] == "!" for e in path):
+            continue
+        match = root
+        for e in path:
+            if e not in matches:
+                matches[e] = match.inner(e.label)
+            match = matches[e]
+        sizes[match.kind] += len(text)
+        if match.kind == "in" and text not in match.fixed:
+            lines.append(text)
+    return lines, sizes
+
+
+def main_text(page: str, wrapper: dict) -> str:
     """The blocks of a page that belong to the article, one to a line."""
-    inside = [tuple(p) for p in wrapper["inside"]]
-    without = {(tuple(p), t) for p, t in wrapper["without"]}
-
-    def kept(path: tuple[str, ...], text: str) -> bool:
-        return (path, text) not in without and not any(x.startswith("!") for x in path) and any(path[: len(p)] == p for p in inside)
-
-    found = [(tuple(e.label for e in path), text) for path, text in blocks(page)]
-    lines = [text for path, text in found if kept(path, text)]
-    if not lines and found:  # this page isn't built like the sample
-        own = main_part(page_tree(page), 1)
-        if own != wrapper:
-            return main_text(page, own) if own["inside"] != wrapper["inside"] else ""
+    found = blocks(page)
+    lines, sizes = _matched(found, wrapper)
+    if found and (not sizes["in"] or sizes["new"] > sizes["in"]):  # this page isn't built like the sample
+        lines, _ = _matched(found, main_part(page_tree(page), 1))
     return "\n".join(lines)
 
 
@@ -366,7 +419,7 @@ def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFram
 
     sample = pages.join(stored(chosen, "sample-pages"), ["host", "page_id"], "left_semi").select("host", "page_id", "html")
     wrappers = stored(sample.groupBy("host").applyInPandas(infer, "host string, wrapper string, expression string"), "wrappers")
-    fallback = broadcast_value(pages.sparkSession, json.dumps({"inside": [["article"]], "without": []}))
+    fallback = broadcast_value(pages.sparkSession, json.dumps(main_part(Part(""), 0) | {"kind": "way"}))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict] = {}

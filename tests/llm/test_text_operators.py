@@ -196,6 +196,19 @@ def test_article_is_the_smallest_element_with_nearly_all_text():
     assert article(f'<div class="post-meta">By Ann</div><div class="text">{text}</div>') == text
 
 
+def test_fixed_texts_are_left_out_of_any_element():
+    page = "<article><h1>Title {0}</h1><p>text {0}</p><p>Get our letter</p><ul><li>item {0}</li><li>Follow us</li></ul></article>"
+    pages = [page.format(i) for i in range(5)] + ["<p>Not found</p>"]
+    assert article(*pages) == "Title 0\ntext 0\nitem 0"
+    assert article(*pages[:2]) == "Title 0\ntext 0\nGet our letter\nitem 0\nFollow us"
+
+
+def test_pages_are_matched_in_the_order_of_the_wrapper():
+    page = "<article><div>News</div><p>text {0}</p><div>{1}</div></article>"
+    wrapper = extraction.main_part(extraction.infer_wrapper([page.format(i, f"end {i}") for i in range(4)]), 4)
+    assert extraction.main_text(page.format(9, "News"), wrapper) == "text 9\nNews"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     wrapper = extraction.infer_wrapper(["<h1>a</h1><p>x<p>y", "<h1>b</h1><h2>sub</h2><p>x"])
     assert extraction.expression(wrapper) == "h1(#) h2(\"sub\")? p(#)+"
