@@ -6,6 +6,9 @@ the longest run of words up to there that stands in any template (the matching
 statistics). Phrases are recognised where such a run ends with them. Long runs
 are chained to spans of a template in template order, and a template counts as
 found if its spans cover enough of it.
+
+The Creative Commons notices differ in a word or two, so most of each is covered
+by any other. They are told apart by the license's name, which has to be there.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import importlib.resources
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,34 @@ from murmur.sources.tables import read_table
 # Phrases that name a license, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 LONG_RUN = 6
+
+
+def _creative_commons_names() -> dict[str, str]:
+    """The names of the Creative Commons licenses, as they are written in notices, and their labels."""
+    spelled = {
+        "nc": ["noncommercial", "non commercial"],
+        "sa": ["sharealike", "share alike"],
+        "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs", "no derivative works"],
+    }
+    names = {n: "cc0" for n in ("cc0", "cc zero", "creative commons zero", "creativecommons org publicdomain zero")}
+    for terms in ([], ["nc"], ["sa"], ["nd"], ["nc", "sa"], ["nc", "nd"]):
+        short, label = " ".join(["by", *terms]), "-".join(["cc", "by", *terms])
+        names[f"creativecommons org licenses {short}"] = label
+        for words in product(*(spelled[t] for t in terms)):
+            long = " ".join(["attribution", *words])
+            names[f"creative commons {long}"] = label
+            names |= {f"{long} {version}": label for version in ("4 0 international", "3 0 unported", "2 5 generic", "2 0 generic", "1 0 generic")}
+            if terms:
+                names[long] = label
+        if terms:
+            names[f"cc {short}"] = label
+    # Without more words, "cc by" can also be about a copied letter.
+    plain = ["cc by 4 0", "cc by 3 0", "cc by 2 5", "cc by 2 0", "cc by 1 0", "cc by license", "cc by licence", "under cc by", "under a cc by", "under the cc by"]
+    return names | dict.fromkeys(plain, "cc-by")
+
+
 COVERED = 0.5
+NAMES = _creative_commons_names()
 
 SCAN_SCHEMA = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -93,17 +124,22 @@ class SuffixAutomaton:
 
 
 class LicenseScanner:
-    """Match documents against phrases and notice templates."""
+    """Match documents against phrases and notice templates. Templates whose
+    label is one of ``names`` are only found together with such a name."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str], long_run: int = LONG_RUN, covered: float = COVERED):
+    def __init__(
+        self, phrases: dict[str, str], templates: dict[str, str], long_run: int = LONG_RUN, covered: float = COVERED, names: dict[str, str] | None = None
+    ):
+        names = names or {}
         self.long_run, self.covered = long_run, covered
-        self.labels = [*phrases.values(), *templates]
-        texts = [words_of(t.encode()) for t in (*phrases, *templates.values())]
+        self.n_phrases, self.named = len(phrases), set(names.values())
+        self.labels = [*phrases.values(), *names.values(), *templates]
+        texts = [words_of(t.encode()) for t in (*phrases, *names, *templates.values())]
         self.sizes = [len(t) for t in texts]
         self.automaton = auto = SuffixAutomaton(texts)
         # By state: the phrases that its runs end with (number, words).
         ends: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number in range(len(phrases)):
+        for number in range(len(phrases) + len(names)):
             state = 0
             for word in texts[number]:
                 state = auto.next[state][auto.words[word]]
@@ -142,8 +178,12 @@ class LicenseScanner:
         if length >= self.long_run:
             runs.append((*self._source(state, length), len(words) - length, length))
 
+        names = [p for p in places if p[1] >= self.n_phrases]
+        places = [p for p in places if p[1] < self.n_phrases]
         base = sorted({self.labels[n] for _, n in places})
-        spans = self._chained(runs)
+        spans = self._chained([r for r in runs if self.labels[r[0]] not in self.named])
+        if names:
+            spans = sorted(spans + self._named(names, runs), key=lambda s: (s["first"], s["last"], s["label"]))
         starts = [start for start, _ in places]
         return {
             "n_words": len(words),
@@ -160,6 +200,20 @@ class LicenseScanner:
         number, end = self.automaton.place[state]
         return number, end - length
 
+    def _named(self, names: list[tuple[int, int]], runs: list[tuple[int, int, int, int]]) -> list[dict]:
+        """The notices around names. Of names that overlap, the one that goes on
+        longest says most: a name can begin with that of another license."""
+        spans: list[dict] = []
+        before = None
+        for end, start, number in sorted(((s + self.sizes[n], s, n) for s, n in names), key=lambda x: (-x[0], x[1])):
+            if before is not None and end > before:
+                continue
+            before = start
+            around = [(at, at + length) for n, _, at, length in runs if self.labels[n] in self.named and at < end and start < at + length]
+            first, last = min([start, *(a for a, _ in around)]), max([end, *(b for _, b in around)])
+            spans.append({"label": self.labels[number], "first": first, "last": last, "share": 1.0})
+        return spans
+
     def _chained(self, runs: list[tuple[int, int, int, int]]) -> list[dict]:
         """Join a template's runs that follow each other in both texts."""
         chains: dict[int, list[list[int]]] = defaultdict(list)  # first and last word in the document, end in the template, words covered
@@ -182,15 +236,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (their smallest and largest start, null
     without any), ``base_labels`` (of phrases), ``labels`` (also of templates
-    that are covered by half), ``score`` (largest covered share of a phrase or
+    that are covered by half, and of named licenses), ``score`` (largest covered share of a phrase or
     template) and ``spans`` (covered word ranges, end excluded). Null texts have
     no words.
     """
     phrases = PHRASES if phrases is None else phrases
+    names = NAMES if templates is None else {}
     templates = notice_templates() if templates is None else templates
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(phrases, templates)
+        scanner = LicenseScanner(phrases, templates, names=names)
         for rows, texts in text_slices(batches):
             found = [{"doc_id": i, **scanner.scan(t)} for i, t in zip(rows.column(0).to_pylist(), texts, strict=True)]
             yield pa.RecordBatch.from_pylist(found, SCAN_ARROW)

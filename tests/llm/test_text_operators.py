@@ -130,6 +130,24 @@ def test_license_phrases_and_notices(spark):
     assert len(got) == len(texts)
 
 
+def test_creative_commons_licenses_are_told_apart():
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.notice_templates(), names=licenses.NAMES)
+    for long, short in {
+        "Attribution": "BY", "Attribution-NonCommercial": "BY-NC", "Attribution-ShareAlike": "BY-SA", "Attribution-NoDerivatives": "BY-ND",
+        "Attribution-NonCommercial-ShareAlike": "BY-NC-SA", "Attribution-NonCommercial-NoDerivs": "BY-NC-ND",
+    }.items():
+        for notice in (
+            f"This work is licensed under a Creative Commons {long} 4.0 International License", f"Creative Commons {long} 3.0", f"{long} 4.0 International",
+            f"Licensed under CC {short} 4.0", f"under CC {short}", f"https://creativecommons.org/licenses/{short.lower()}/4.0/",
+        ):
+            found = scanner.scan(f"Some text. {notice}. More text.".encode())
+            assert (found["labels"], found["n_base"], found["score"]) == (f"cc-{short.lower()}", 0, 1.0), notice
+    found = scanner.scan(b"Text. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License. Text.")
+    assert [(s["first"], s["last"]) for s in found["spans"]] == [(1, 15)]
+    assert scanner.scan(b"CC BY 4.0 for text, CC BY-SA 4.0 for images")["labels"] == "cc-by,cc-by-sa"
+    assert scanner.scan(b"Send a cc by mail. This work is licensed under a Creative Commons license.")["labels"] == ""
+
+
 PAGE = (
     '<html><head><title>t</title></head><body><nav><ul><li>Home<li>News</ul></nav><div class="post"><h1>{0} title</h1><p>First {0} &amp; <b>bold</b>'
     '<p>Second\n {0}.</p><div class="ad">buy</div></div><div id="comments"><p>nice</p></div><footer>end</footer></body></html>'
