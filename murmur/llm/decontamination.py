@@ -6,7 +6,8 @@ looked up in a bit table, the few that pass are compared with the windows
 word by word, and the words of true matches are marked.
 
 The set is built from parts of bounded size. A benchmark of more than
-``max_windows`` windows is looked up in several passes over the documents.
+``max_windows`` windows is looked up in several passes over the documents. What
+a pass has found is stored before the next one, so tasks hold one part at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.common import broadcast_value, text_slices, words_of
+from murmur.session import stored
 from murmur.sources.tables import read_table
 
 WINDOW = 10
@@ -121,8 +123,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
         F.array().cast("array<string>").alias("items"),
         F.array().cast("array<struct<first: bigint, last: bigint>>").alias("spans"),
     )
+    shared = None
     for items in benchmark_parts(benchmark, max_windows):
-        docs = docs.mapInArrow(_scanner(broadcast_value(docs.sparkSession, items), kept, window), docs.schema)
+        if shared is not None:
+            docs = stored(docs, "passages")
+            shared.destroy()
+        shared = broadcast_value(docs.sparkSession, items)
+        docs = docs.mapInArrow(_scanner(shared, kept, window), docs.schema)
     return docs
 
 

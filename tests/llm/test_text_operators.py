@@ -98,6 +98,14 @@ def test_passages_match_a_plain_scan(spark, max_windows):
         assert got[i].extra == "e"
 
 
+def test_tasks_hold_one_part_of_the_benchmark(spark, capsys):
+    benchmark = spark.createDataFrame([(i, f"a b c {i}") for i in range(3)], "item_id long, text string")
+    found = decontamination.find_passages(documents(spark, ["a b c 0", "x a b c 2"]), benchmark, window=4, max_windows=5)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert [r["items"] for r in found.orderBy("doc_id").collect()] == [["0"], ["2"]]
+
+
 def test_passages_are_cut_out(spark):
     docs = documents(spark, ["Start. One two, three four! End", "nothing", None])
     benchmark = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
