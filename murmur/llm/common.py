@@ -44,6 +44,20 @@ def text_slices(
             start = stop
 
 
+def set_aside(docs: DataFrame, made: Iterable[str]) -> DataFrame:
+    """The same columns, those renamed that have the name of a column to be made."""
+    made = {m.lower() for m in made}
+    taken = made | {c.lower() for c in docs.columns}
+    names = []
+    for name in docs.columns:
+        if name.lower() in made:
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+        names.append(name)
+    return docs.toDF(*names)
+
+
 def id_remainder(id_col: str, modulus: int):
     """crc32 of the id's decimal text, modulo ``modulus``: a stable split."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus

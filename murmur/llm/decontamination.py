@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import broadcast_value, text_slices, words_of
+from murmur.llm.common import broadcast_value, set_aside, text_slices, words_of
 from murmur.session import stored
 from murmur.sources.tables import read_table
 
@@ -169,7 +169,8 @@ def _scanner(shared, kept: list[str], window: int):
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with the columns they came with, that share no window with the benchmark."""
-    return find_passages(docs, benchmark).where("n_hit = 0").select(docs.columns)
+    own = set_aside(docs, MADE.names)
+    return find_passages(own, benchmark).where("n_hit = 0").select(own.columns).toDF(*docs.columns)
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -186,8 +187,9 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             arrays[at] = pa.array([t.decode("utf-8", "replace") for t in new], pa.string(), mask=rows.column("text").is_null().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    names = docs.columns
-    return find_passages(docs, benchmark).select(*names, "spans").mapInArrow(cut, docs.schema)
+    own = set_aside(docs, MADE.names)
+    names = own.columns
+    return find_passages(own, benchmark).select(*names, "spans").mapInArrow(cut, own.schema).toDF(*docs.columns)
 
 
 def remove_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:

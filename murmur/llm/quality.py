@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import broadcast_value, id_remainder, labelled_sample, text_slices, words_of
+from murmur.llm.common import broadcast_value, id_remainder, labelled_sample, set_aside, text_slices, words_of
 from murmur.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 16
@@ -164,7 +164,8 @@ def score_texts(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
 def only_good(docs: DataFrame, model: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, with the columns they came with, that reach the threshold."""
-    return score_texts(docs, model).where(F.col("quality") >= threshold).select(docs.columns)
+    own = set_aside(docs, ["quality"])
+    return score_texts(own, model).where(F.col("quality") >= threshold).select(own.columns).toDF(*docs.columns)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.common import broadcast_value, id_remainder, labelled_sample, text_slices, words_of
+from murmur.llm.common import broadcast_value, id_remainder, labelled_sample, set_aside, text_slices, words_of
 from murmur.sources.tables import read_table
 
 BUCKETS = 1 << 20
@@ -171,7 +171,8 @@ def score_texts(docs: DataFrame, model: tuple[float, dict[int, float]]) -> DataF
 
 def without_toxic(docs: DataFrame, model: tuple[float, dict[int, float]], threshold: float = THRESHOLD) -> DataFrame:
     """The documents, with the columns they came with, that score below the threshold."""
-    return score_texts(docs, model).where(F.col("toxicity") < threshold).select(docs.columns)
+    own = set_aside(docs, ["toxicity"])
+    return score_texts(own, model).where(F.col("toxicity") < threshold).select(own.columns).toDF(*docs.columns)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

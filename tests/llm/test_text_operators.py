@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from murmur.llm import decontamination, extraction, licenses, pieces, quality, sharding, token_files, toxicity
@@ -278,6 +279,22 @@ def test_held_out_accuracy(spark, module, label):
     assert sum(r.predicted == r[label] for r in rows) / len(rows) > 0.96
 
 
+def test_kept_documents_keep_their_own_values(spark):
+    names = ["quality", "Toxicity", "n_words", "n_hit", "items", "spans", "spans_"]
+    docs = documents(spark, ["one two three"]).select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([(1, "four")], "item_id long, text string")
+    plain = docs.select("doc_id", "text")
+    for kept in (
+        quality.only_good(docs, quality.train(plain, labels)),
+        toxicity.without_toxic(docs, toxicity.train(plain, labels)),
+        decontamination.without_contaminated(docs, benchmark),
+        decontamination.without_passages(docs, benchmark),
+    ):
+        assert kept.columns == docs.columns
+        assert kept.collect() == docs.collect()
+
+
 @pytest.mark.parametrize("module", [quality, toxicity])
 def test_nothing_to_learn_keeps_documents(spark, module):
     docs = documents(spark, ODD)
