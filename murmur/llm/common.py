@@ -6,6 +6,7 @@ megabytes of text, so a task's memory doesn't depend on how long documents are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 
 SLICE_BYTES = 2 << 20
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+# Bytes to bytes: A-Z to lower case.
+LOWER_BYTES = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 # Bytes to bytes: A-Z to lower case; ASCII that is neither letter nor digit to a space.
 WORD_BYTES = bytes(
@@ -28,6 +32,25 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+def pieces_of(text: bytes, limit: int = SLICE_BYTES) -> Iterator[bytes]:
+    """A text in pieces of about ``limit`` bytes, cut at white space."""
+    start = 0
+    while len(text) - start > limit:
+        cut = WHITE_SPACE.search(text, start + limit)
+        if cut is None:
+            break
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def word_chunks(text: bytes, table: bytes = WORD_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text after ``table`` is applied to its bytes. A long text
+    gives several lists, so that its words are never held at once."""
+    for piece in pieces_of(text.translate(table)):
+        yield piece.split()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
