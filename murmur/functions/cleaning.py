@@ -15,7 +15,10 @@ from murmur.functions import patterns as P
 from murmur.functions.repeats import collapse
 
 URL = re.compile(P.PY_URL)
-EMAIL = re.compile(P.PY_EMAIL)
+# An e-mail address in parts: the run before the @ (read backwards), where an address can start in it, and the host.
+LOCAL_RUN = re.compile(r"[a-z0-9._%+-]+")
+LOCAL_START = re.compile(r"\b[a-z0-9._%+-]")
+HOST = re.compile(r"[a-z0-9.-]+\.[a-z]{2,}\b")
 PUNCTUATION = re.compile(P.PY_PUNCTUATION)
 NUMBER = re.compile(P.PY_NUMBER)
 # Labels joined by single dots; within them, where a domain can end and start.
@@ -44,11 +47,26 @@ def domains(text: str) -> list[str]:
     return list(dict.fromkeys(text[a:b] for a, b in domain_spans(text)))
 
 
+def strip_emails(text: str) -> str:
+    """Delete what ``patterns.PY_EMAIL`` matches, reading outwards from each @."""
+    backwards, kept, end = text[::-1], [], 0
+    at = text.find("@")
+    while at >= 0:
+        run = LOCAL_RUN.match(backwards, len(text) - at)
+        first = run and LOCAL_START.search(text, max(end, len(text) - run.end()), at)
+        host = first and HOST.match(text, at + 1)
+        if host:
+            kept.append(text[end : first.start()])
+            end = host.end()
+        at = text.find("@", max(end, at + 1))
+    return "".join(kept) + text[end:]
+
+
 def strip_links(text: str) -> str:
     """Delete URLs, then e-mail addresses, then bare domains."""
     text = URL.sub("", text)
     if "@" in text:
-        text = EMAIL.sub("", text)
+        text = strip_emails(text)
     kept, at = [], 0
     for a, b in domain_spans(text):
         kept.append(text[at:a])

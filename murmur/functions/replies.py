@@ -7,22 +7,24 @@ independently, the last ``]`` (else the last ``}``); with no opener, the whole
 reply. An unfenced object that holds arrays is therefore cut wrongly, which is
 the intended behaviour.
 
-Spark's JSON parser already rejects single quotes, trailing commas, comments,
-``NaN`` and duplicate keys, but it ignores text after the first value. The
-candidate is therefore parsed inside ``[<candidate>,"<sentinel>"]`` and only
-accepted when the sentinel comes back as the second element.
+The candidate is read in Arrow batches by Python's JSON parser, which keeps
+numbers as they were written (``2.50``, ``1e2``). ``NaN`` and ``Infinity`` are
+no JSON and fail, as does text after the first value.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 from murmur.functions import patterns as P
 from murmur.functions.text import strip_whitespace
 
 FENCE = "```"
-SENTINEL = "␞candidate-end␞"
 
 
 def json_candidate(reply: Column | str) -> Column:
@@ -54,66 +56,85 @@ def json_candidate(reply: Column | str) -> Column:
     )
 
 
-def parse_strict(candidate: Column | str) -> Column:
-    """Parse a candidate as strict JSON into a VARIANT; null when it fails.
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def _no_json(name: str):
+    raise ValueError(name)
+
+
+_decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_no_json)
+
+
+def parse(candidate: str | None) -> tuple[str, object]:
+    """The kind of JSON value (``list``, ``object``, ``other`` or ``failed``) and the value."""
+    if candidate is None:
+        return "failed", None
+    try:
+        value = _decoder.decode(candidate)
+    except (ValueError, RecursionError):
+        return "failed", None
+    return {list: "list", dict: "object"}.get(type(value), "other"), value
+
+
+def as_text(value: object) -> str:
+    """A string as it is, anything else as JSON text."""
+    if isinstance(value, str):
+        return value.encode("utf-8", "replace").decode()  # half of a surrogate pair is no text
+    if isinstance(value, list):
+        return "[" + ",".join(map(_inner, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_inner(k)}:{_inner(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value)
+
+
+def _inner(value: object) -> str:
+    if isinstance(value, str) and not isinstance(value, Number):
+        return json.dumps(as_text(value), ensure_ascii=False)
+    return as_text(value)
 
-    A JSON ``null`` parses to a variant null, which is not SQL null.
-    """
-    c = F.col(candidate) if isinstance(candidate, str) else candidate
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{SENTINEL}"]')))
-    ok = (
-        c.isNotNull()
-        & ~c.contains(SENTINEL)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(SENTINEL))
-    )
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def json_kind(value: Column | str) -> Column:
-    """``list``, ``object`` or ``other`` for a parsed value, ``failed`` for null."""
-    v = F.col(value) if isinstance(value, str) else value
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("failed"))
-        .when(schema.startswith("ARRAY"), F.lit("list"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .otherwise(F.lit("other"))
-    )
 
+def string_list(value: object) -> list[str]:
+    return list(map(as_text, value)) if isinstance(value, list) else []
 
-def as_variant_list(value: Column | str) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.try_variant_get(v, "$", "array<variant>")
 
+def flag(value: object) -> bool:
+    """A JSON boolean, or the strings ``true``/``false``; anything else is false."""
+    if isinstance(value, str) and not isinstance(value, Number):
+        return value.strip().lower() == "true"
+    return value is True
 
-def string_list(value: Column, source: Column | None = None) -> Column:
-    """A JSON list as ``array<string>``: strings as they are, other values as
-    JSON text. Anything that is not a list gives an empty array.
 
-    ``source`` is the list's own JSON text. With it, whole numbers written as
-    fractions stay so (``1.0``); without it they lose the fraction.
-    """
-    items = F.try_variant_get(value, "$", "array<variant>")
-    written = F.from_json(source, "array<string>") if source is not None else None
+def labels(value: object) -> dict | None:
+    """The label fields of a parsed object, with defaults for what it lacks."""
+    if not isinstance(value, dict):
+        return None
+    lists = {name: string_list(value.get(name)) for name in ("keywords", "topics")}
+    return lists | {name: flag(value.get(name)) for name in ("is_ai_related", "is_ai_generated_content")}
 
-    def text(e: Column, i: Column) -> Column:
-        kind = F.schema_of_variant(e)
-        out = F.when(kind == "STRING", F.try_variant_get(e, "$", "string"))
-        if written is not None:
-            out = out.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.get(written, i))
-        return out.otherwise(F.to_json(e))
 
-    return F.coalesce(F.transform(items, text), F.array().cast("array<string>"))
+WORDS = ArrayType(StringType())
+LABELS = (
+    StructType()
+    .add("keywords", WORDS)
+    .add("topics", WORDS)
+    .add("is_ai_related", BooleanType())
+    .add("is_ai_generated_content", BooleanType())
+)
 
 
-def flag(value: Column) -> Column:
-    """A JSON boolean, or the strings ``true``/``false``; anything else false."""
-    schema = F.schema_of_variant(value)
-    as_bool = F.try_variant_get(value, "$", "boolean")
-    as_str = F.lower(F.trim(F.try_variant_get(value, "$", "string")))
-    return F.coalesce(
-        F.when(schema == "BOOLEAN", as_bool).when(
-            schema == "STRING", F.when(as_str == "true", True).when(as_str == "false", False)
-        ),
-        F.lit(False),
+@F.pandas_udf(StructType().add("kind", StringType()).add("n_elements", IntegerType()).add("labels", ArrayType(LABELS)))
+def read_labels(candidates: pd.Series) -> pd.DataFrame:
+    """The kind of each candidate, the length of a list, and the labels of each
+    element (of the object itself, if it is one). Elements that aren't objects
+    have null labels."""
+    read = [parse(c) for c in candidates]
+    elements = [v if kind == "list" else [v] if kind == "object" else [] for kind, v in read]
+    return pd.DataFrame(
+        {
+            "kind": [kind for kind, _ in read],
+            "n_elements": pd.array([len(v) if kind == "list" else None for kind, v in read], "Int32"),
+            "labels": pd.Series([[labels(e) for e in found] for found in elements], dtype=object),
+        }
     )

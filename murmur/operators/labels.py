@@ -9,7 +9,7 @@ and the first 200 characters of the reply as ``raw_output``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import replies as R
@@ -19,40 +19,28 @@ LABEL_COLUMNS = ("keywords", "topics", "is_ai_related", "is_ai_generated_content
 
 
 def parse_replies(df: DataFrame, reply: str = "reply") -> DataFrame:
-    """Add ``json`` (the text that should hold the labels), ``parsed`` (VARIANT), ``kind`` and ``n_elements``."""
-    return (
-        df.withColumn("json", R.json_candidate(F.col(reply)))
-        .withColumn("parsed", R.parse_strict("json"))
-        .withColumn("kind", R.json_kind("parsed"))
-        .withColumn("n_elements", F.when(F.col("kind") == "list", F.size(R.as_variant_list("parsed"))).cast("int"))
-    )
-
-
-def label_element(parsed: str, kind: str, reply: str, index0, json: str = "json") -> list:
-    """Label columns for the element at 0-based ``index0`` of a parsed reply."""
-    written = F.from_json(F.get(F.from_json(F.col(json), "array<string>"), index0), "keywords string, topics string")
-    items = R.as_variant_list(parsed)
-    elem = F.get(items, index0)
-    is_obj = F.coalesce(F.schema_of_variant(elem).startswith("OBJECT"), F.lit(False))
-    is_list = F.col(kind) == "list"
-    good = is_list & is_obj
-    empty = F.array().cast("array<string>")
+    """Add ``kind``, ``n_elements`` and ``labels`` (one entry for each element) of the JSON in a reply."""
+    return df.withColumn("_read", R.read_labels(R.json_candidate(F.col(reply)))).select(*df.columns, "_read.*")
 
-    def field(name: str):
-        return F.try_variant_get(elem, f"$.{name}", "variant")
 
+def label_columns(labels: Column, reply: str, usable: Column) -> list[Column]:
+    """Label columns from parsed labels, which may be null; an unusable reply is kept in part."""
+    none = F.array().cast("array<string>")
     return [
-        F.when(good, R.string_list(field("keywords"), written["keywords"])).otherwise(empty).alias("keywords"),
-        F.when(good, R.string_list(field("topics"), written["topics"])).otherwise(empty).alias("topics"),
-        F.when(good, R.flag(field("is_ai_related"))).otherwise(F.lit(False)).alias("is_ai_related"),
-        F.when(good, R.flag(field("is_ai_generated_content"))).otherwise(F.lit(False)).alias(
-            "is_ai_generated_content"
-        ),
-        F.when(~is_list, F.substring(F.col(reply), 1, RAW_OUTPUT_CHARS)).alias("raw_output"),
-        F.when(good, F.lit("ok")).when(is_list, F.lit("missing")).otherwise(F.lit("failed")).alias("parse_status"),
+        *[F.coalesce(labels[name], none).alias(name) for name in ("keywords", "topics")],
+        *[F.coalesce(labels[name], F.lit(False)).alias(name) for name in ("is_ai_related", "is_ai_generated_content")],
+        F.when(~usable, F.substring(F.col(reply), 1, RAW_OUTPUT_CHARS)).alias("raw_output"),
     ]
 
 
+def label_element(reply: str, index0: Column) -> list[Column]:
+    """Label columns for the element at 0-based ``index0`` of a parsed reply."""
+    is_list = F.col("kind") == "list"
+    labels = F.when(is_list, F.get(F.col("labels"), index0))
+    status = F.when(labels.isNotNull(), F.lit("ok")).when(is_list, F.lit("missing")).otherwise(F.lit("failed"))
+    return [*label_columns(labels, reply, is_list), status.alias("parse_status")]
+
+
 def unpack_labels(
     calls: DataFrame,
     ids_col: str = "comment_ids",
@@ -61,12 +49,12 @@ def unpack_labels(
 ) -> DataFrame:
     """One row per member of each call with its labels and ``pos`` from 1."""
     parsed = parse_replies(calls.select(*keep, ids_col, reply), reply)
-    exploded = parsed.select(*keep, "json", "parsed", "kind", reply, F.posexplode(ids_col).alias("_p0", "comment_id"))
+    exploded = parsed.select(*keep, "kind", "labels", reply, F.posexplode(ids_col).alias("_p0", "comment_id"))
     return exploded.select(
         *keep,
         (F.col("_p0") + 1).cast("int").alias("pos"),
         "comment_id",
-        *label_element("parsed", "kind", reply, F.col("_p0")),
+        *label_element(reply, F.col("_p0")),
     )
 
 
@@ -74,8 +62,8 @@ def unpack_members(packs: DataFrame, member_fields: list[str], reply: str = "rep
     """Like ``unpack_labels`` for prompt packs: ``members`` is an array of
     structs in position order; each member's fields are kept."""
     parsed = parse_replies(packs.select("pack_id", "members", reply), reply)
-    exploded = parsed.select("pack_id", "json", "parsed", "kind", reply, F.posexplode("members").alias("_p0", "_m"))
+    exploded = parsed.select("pack_id", "kind", "labels", reply, F.posexplode("members").alias("_p0", "_m"))
     return exploded.select(
         *[F.col(f"_m.{c}").alias(c) for c in member_fields],
-        *label_element("parsed", "kind", reply, F.col("_p0")),
+        *label_element(reply, F.col("_p0")),
     )

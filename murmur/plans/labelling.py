@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import argparse
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -37,9 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from murmur.functions import prompts as PR
-from murmur.functions import replies as R
 from murmur.operators.inference import GROUP_LEXICON_BACKEND, LEXICON_BACKEND, BackendSpec, generate
-from murmur.operators.labels import RAW_OUTPUT_CHARS, parse_replies, unpack_labels as unpack_calls, unpack_members
+from murmur.operators.labels import label_columns, parse_replies, unpack_labels as unpack_calls, unpack_members
 from murmur.operators.packing import gather_packs, pack_rows
 from murmur.operators.selection import first_rows, pending
 from murmur.plans.common import comments, table
@@ -116,11 +116,13 @@ def select_for_labelling(clean: DataFrame, row_limit: int = 0, k: int = TOP_K) -
     return top_comments(first_rows(clean, row_limit), k)
 
 
-def label_packs(packs: DataFrame, backend: BackendSpec, system_prompt: str, max_tokens: int) -> DataFrame:
+def label_packs(
+    packs: DataFrame, backend: BackendSpec, system_prompt: str, max_tokens: int, member_fields: Sequence[str] = MEMBER_FIELDS
+) -> DataFrame:
     """Render, generate and unpack: one labelled row per pack member."""
     messages = packs.select("pack_id", PR.numbered_comments("members").alias("user_message"))
     replies = generate(messages, backend, system_prompt, "user_message", ["pack_id"], max_tokens)
-    return unpack_members(packs.join(replies, "pack_id"), MEMBER_FIELDS)
+    return unpack_members(packs.join(replies, "pack_id"), list(member_fields))
 
 
 RUNS_SCHEMA = "run_id string, event string, at timestamp"
@@ -309,26 +311,6 @@ def group_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_prompt_rows(comments(spark, tables_dir))
 
 
-def object_labels(parsed: str, reply: str) -> list:
-    """Label columns from a reply whose JSON is one object."""
-    v = F.col(parsed)
-    good = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    empty = F.array().cast("array<string>")
-
-    def field(name: str):
-        return F.try_variant_get(v, f"$.{name}", "variant")
-
-    return [
-        F.when(good, R.string_list(field("keywords"))).otherwise(empty).alias("keywords"),
-        F.when(good, R.string_list(field("topics"))).otherwise(empty).alias("topics"),
-        F.when(good, R.flag(field("is_ai_related"))).otherwise(F.lit(False)).alias("is_ai_related"),
-        F.when(good, R.flag(field("is_ai_generated_content"))).otherwise(F.lit(False)).alias(
-            "is_ai_generated_content"
-        ),
-        F.when(~good, F.substring(F.col(reply), 1, RAW_OUTPUT_CHARS)).alias("raw_output"),
-    ]
-
-
 def classify_groups(
     df: DataFrame,
     backend: BackendSpec = GROUP_LEXICON_BACKEND,
@@ -338,11 +320,10 @@ def classify_groups(
 ) -> DataFrame:
     """One label set per video from its k most-liked comments."""
     prompt = system_prompt if system_prompt is not None else load_prompt("group_labelling.txt")
-    rows = group_prompt_rows(df, k)
-    replies = generate(rows, backend, prompt, "user_message", ["video_id"], max_tokens)
-    parsed = replies.withColumn("parsed", R.parse_strict(R.json_candidate(F.col("reply"))))
-    labelled = parsed.select("video_id", *object_labels("parsed", "reply"))
-    return rows.select("video_id", "n_comments").join(labelled, "video_id")
+    replies = generate(group_prompt_rows(df, k), backend, prompt, "user_message", ["video_id", "n_comments"], max_tokens)
+    is_object = F.col("kind") == "object"
+    labels = F.when(is_object, F.get("labels", F.lit(0)))
+    return parse_replies(replies).select("video_id", "n_comments", *label_columns(labels, "reply", is_object))
 
 
 def group_classification(spark: SparkSession, tables_dir: str) -> DataFrame:

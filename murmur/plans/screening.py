@@ -25,6 +25,7 @@ from murmur.operators.inference import BackendSpec, generate
 from murmur.operators.selection import filter_min_words
 from murmur.plans.common import KEY, comments, spread, table
 from murmur.session import new_work_dir
+from murmur.sources.exports import EXPORT_FIELDS, read_files
 from murmur.sources.sinks import write_clean
 
 CLEAN_COLUMNS = (
@@ -112,6 +113,28 @@ def run_preprocessing(
     return spark.read.schema(CLEAN_SCHEMA).parquet(output_path).select(*CLEAN_COLUMNS)
 
 
+def preprocess_files(
+    spark: SparkSession,
+    sources: list[tuple[str, str]],
+    output_path: str,
+    replies: DataFrame | None = None,
+    backend: BackendSpec | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Screen the comments of export files, given as (path, language).
+
+    Records with more fields than the header are left out, and written to
+    ``quarantine_path`` if one is given. Returns the written clean comments;
+    ``source_file`` and ``line_no`` say where each record starts.
+    """
+    records = read_files(spark, sources)
+    fits = F.col("n_fields") <= len(EXPORT_FIELDS)
+    if quarantine_path:
+        records.where(~fits).write.mode("errorifexists").parquet(quarantine_path)
+    kept = records.where(fits).drop("n_fields").withColumnRenamed("file_name", "source_file")
+    return run_preprocessing(spark, kept, output_path, replies, backend)
+
+
 def preprocess_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean comments, replayed from the recorded screening replies and
     written under the checkpoint folder split by source language."""

@@ -65,22 +65,31 @@ def collapse_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _step(spark, tables_dir, T.collapse_repeats, "collapsed")
 
 
+def _replaced(spark: SparkSession, tables_dir: str, out: str, changes: DataFrame) -> DataFrame:
+    df = _step(spark, tables_dir, T.tokens, out)
+    return N.replace_words(df, out, changes).withColumn(out, T.join_tokens(out))
+
+
 def remove_stopwords_en(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments without English stopwords, order and repeats kept."""
-    drop = N.stopword_parts(table(spark, tables_dir, "stopwords"), "en")
-    return _step(spark, tables_dir, lambda c: N.remove_stopwords(c, drop), "filtered")
+    return _replaced(spark, tables_dir, "filtered", N.stopwords_of(table(spark, tables_dir, "stopwords"), "en"))
 
 
 def remove_stopwords_pt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments without Portuguese stopwords; negations and vocês are kept."""
-    drop = N.portuguese_stopwords(table(spark, tables_dir, "stopwords"))
-    return _step(spark, tables_dir, lambda c: N.remove_stopwords(c, drop), "filtered")
+    return _replaced(spark, tables_dir, "filtered", N.stopwords_of(table(spark, tables_dir, "stopwords"), "pt"))
 
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment tokens replaced by their noun lemma from the lexicon."""
-    lemmas = N.lemma_parts(table(spark, tables_dir, "lemma_lexicon"))
-    return _step(spark, tables_dir, lambda c: N.lemmatize_text(c, lemmas), "lemmatized")
+    return _replaced(spark, tables_dir, "lemmatized", N.lemmas_of(table(spark, tables_dir, "lemma_lexicon")))
+
+
+def normalize_full_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English comments normalised with a lexicon that their own vocabulary completes."""
+    df = spread(comments(spark, tables_dir).where(F.col("source_lang") == "en").select(*KEY, "text"))
+    out = N.normalize_with_own_words(df, table(spark, tables_dir, "stopwords"), table(spark, tables_dir, "lemma_lexicon"))
+    return out.select(*KEY, "normalized_text")
 
 
 def normalize_comments_en(spark: SparkSession, tables_dir: str) -> DataFrame:

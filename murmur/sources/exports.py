@@ -5,28 +5,32 @@ published_at``) with quoted fields that may span lines, doubled quotes inside
 quotes, records with too many or too few fields, and counts such as ``1.2K``.
 
 ``assemble_records`` rebuilds records from a table of (file, line number,
-line) without gathering a file into one task. A line starts a new record
-when the number of quote characters before it in its file is even. The
-running quote count is computed in two levels: a window over fixed-size
-blocks of lines (``block_lines``) and, for the carry between blocks, a prefix
-sum over the much smaller per-block totals. The same two levels carry the
-start line of the open record into the next block. Records are then gathered
-by (file, start line); a record's size is bounded by the record itself.
+line) without gathering a file into one task. Whether a line continues a quoted
+field depends on the lines before it. A line either fixes that for the next one
+(most do), or turns it over, or leaves it as it is. So the last fixing line and
+the number of turns since then tell where each record starts: first within
+blocks of lines, then for whole blocks, of which there are few. Only quotes that
+open or close a field count; others are text. Records are then gathered by
+(file, start line).
 
 ``parse_records`` splits a record into fields (commas inside quotes do not
 separate, a trailing empty field counts), unquotes them and applies the
 declared schema. Records with more fields than the header are skipped by
 ``read_exports`` and listed by ``quarantine``.
+
+``read_files`` numbers the lines of real files first, so that one large file is
+read and parsed by many tasks.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from murmur.session import stored
+
 EXPORT_FIELDS = ("video_id", "comment_id", "text", "like_count", "published_at")
 EXPORT_SCHEMA = StructType(
     [
@@ -40,14 +44,14 @@ EXPORT_SCHEMA = StructType(
 BLOCK_LINES = 100_000
 # One field: a quoted run with doubled quotes inside, or unquoted text.
 FIELD = r'(?s)(?:^|(?<=,))("(?:[^"]|"")*+"|[^,]*)'
+# A line that ends inside a quoted field: whole fields, then one that stays open.
+_OPENED = r'(?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]|"")*+\z'
+OPEN_FROM_OUTSIDE = rf"\A{_OPENED}"
+OPEN_FROM_INSIDE = rf'\A(?:[^"]|"")*+(?:\z|"[^,]*+,{_OPENED})'
 LANG_FROM_FILE = r"^export_([a-z]+)_\d+\.csv$"
 INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-
-
 def assemble_records(
     lines: DataFrame,
     file_col: str = "file_name",
@@ -56,32 +60,49 @@ def assemble_records(
     block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """(file, line_no of the first line, record text, is_header) per record."""
-    f, n = file_col, line_no_col
-    df = lines.select(
-        F.col(f).alias("file"),
-        F.col(n).alias("line_no"),
-        F.col(line_col).alias("line"),
-    ).withColumn("_q", _quote_count(F.col("line"))).withColumn(
-        "_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
-    )
-    in_block = Window.partitionBy("file", "_blk").orderBy("line_no")
-    upto_prev = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto_here = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_qin", F.coalesce(F.sum("_q").over(upto_prev), F.lit(0)))
-
-    blocks = df.groupBy("file", "_blk").agg(F.sum("_q").alias("_qb"), F.min("line_no").alias("_first"))
-    by_file = Window.partitionBy("file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_qcarry", F.coalesce(F.sum("_qb").over(by_file), F.lit(0)))
-    blocks = blocks.withColumn("_file_first", F.min("_first").over(Window.partitionBy("file")))
-    df = df.join(blocks.select("file", "_blk", "_qcarry", "_file_first"), ["file", "_blk"])
-    df = df.withColumn("_start", ((F.col("_qcarry") + F.col("_qin")) % 2) == 0)
-    df = df.withColumn("_open", F.max(F.when(F.col("_start"), F.col("line_no"))).over(upto_here))
-
-    last_open = df.groupBy("file", "_blk").agg(F.max(F.when(F.col("_start"), F.col("line_no"))).alias("_lb"))
-    last_open = last_open.withColumn("_carry_open", F.max("_lb").over(by_file))
-    df = df.join(last_open.select("file", "_blk", "_carry_open"), ["file", "_blk"])
-    df = df.withColumn("record_line", F.coalesce(F.col("_open"), F.col("_carry_open")))
+    df = lines.select(F.col(file_col).alias("file"), F.col(line_no_col).alias("line_no"), F.col(line_col).alias("line"))
+    df = df.withColumn("_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint"))
+    outside, inside = F.col("line").rlike(OPEN_FROM_OUTSIDE), F.col("line").rlike(OPEN_FROM_INSIDE)
+    df = df.withColumn("_outside", outside).withColumn("_inside", inside)
 
+    in_block = Window.partitionBy("file", "_blk").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.col("_outside") & ~F.col("_inside")
+    df = df.withColumn("_turns", F.sum(turns.cast("int")).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    fixed = F.when(F.col("_outside") == F.col("_inside"), F.struct(F.col("_outside").cast("int").alias("open"), "_turns"))
+    df = df.withColumn("_fixed", F.last(fixed, ignorenulls=True).over(before))
+    df = df.withColumn("_turned", F.coalesce(F.lag("_turns").over(in_block), F.lit(0)))
+
+    def open_at(begun):
+        """Whether a line starts inside a field, given whether its block does."""
+        since = F.col("_turned") - F.col("_fixed._turns")
+        return F.when(F.col("_fixed").isNotNull(), (F.col("_fixed.open") + since) % 2).otherwise((begun + F.col("_turned")) % 2)
+
+    def last_start(begun: int) -> Column:
+        return F.max(F.when(open_at(F.lit(begun)) == 0, F.col("line_no")))
+
+    def open_after(begun: int) -> Column:
+        inside_now = open_at(F.lit(begun)) == 1
+        return F.max_by(F.when(inside_now, F.col("_inside")).otherwise(F.col("_outside")).cast("int"), "line_no")
+
+    blocks = df.groupBy("file", "_blk").agg(
+        F.min("line_no").alias("_first"),
+        *[agg(begun).alias(f"{name}{begun}") for begun in (0, 1) for agg, name in ((last_start, "_start"), (open_after, "_end"))],
+    )
+    by_file = Window.partitionBy("file").orderBy("_blk")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    block_turns = F.sum((F.col("_end0") > F.col("_end1")).cast("int"))
+    blocks = blocks.withColumn("_n", block_turns.over(by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    block_fixed = F.when(F.col("_end0") == F.col("_end1"), F.struct(F.col("_end0").alias("open"), "_n"))
+    blocks = blocks.withColumn("_last", F.last(block_fixed, ignorenulls=True).over(earlier)).withColumn("_before", F.coalesce(F.lag("_n").over(by_file), F.lit(0)))
+    blocks = blocks.withColumn("_begun", (F.coalesce("_last.open", F.lit(0)) + F.col("_before") - F.coalesce("_last._n", F.lit(0))) % 2)
+    own = F.when(F.col("_begun") == 1, F.col("_start1")).otherwise(F.col("_start0"))
+    blocks = blocks.withColumn("_carried", F.max(own).over(earlier)).withColumn("_file_first", F.min("_first").over(Window.partitionBy("file")))
+
+    df = df.join(blocks.select("file", "_blk", "_begun", "_carried", "_file_first"), ["file", "_blk"])
+    starts = F.when(open_at(F.col("_begun")) == 0, F.col("line_no"))
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("record_line", F.coalesce(F.max(starts).over(upto), F.col("_carried")))
     records = df.groupBy("file", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
         F.first("_file_first").alias("_file_first"),
@@ -136,34 +157,58 @@ def quarantine(lines: DataFrame, max_fields: int = len(EXPORT_FIELDS)) -> DataFr
     return parsed.filter(F.col("n_fields") > max_fields).select("file_name", "line_no", "n_fields")
 
 
-def read_csv_files(spark: SparkSession, sources: list[tuple[str, str]], schema: StructType = EXPORT_SCHEMA) -> DataFrame:
-    """Read export files given as (path, language) with a declared schema.
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that Spark can find, in whatever store they are."""
+    found = []
+    for path in paths:
+        try:
+            spark.read.text(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            found.append(path)
+    return found
+
+
+def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of text files: ``file_name`` (the whole path), ``line_no`` from 1, ``line``.
+
+    Files are read in splits. Lines are counted in each, and the counts of the
+    splits before it say where a split's numbers begin. Only line feeds end a
+    line; a carriage return stays part of it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
+    lines = stored(lines, "export-lines")  # another read may cut other splits
+    splits = lines.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    number = F.col("before") + F.col("at") - F.col("first") + 1
+    return lines.join(splits, ["file_name", "split"]).select("file_name", number.alias("line_no"), "line")
+
+
+def read_files(spark: SparkSession, sources: list[tuple[str, str]]) -> DataFrame:
+    """All data records of export files given as (path, language), typed, with
+    ``n_fields``, ``source_lang`` and where they came from.
 
-    Missing paths are skipped. Records with more fields than the schema are
-    dropped (read PERMISSIVE with one spare column that such records fill);
-    short records are padded with nulls. Rows are tagged with the language
-    and their file, and the multi-line files are repartitioned so that later
-    text work does not run in one task per file.
+    Every file starts with a header. Paths that don't exist are skipped. Lines
+    may end with a carriage return before the line feed. The records are stored,
+    so that kept and quarantined ones come from one reading.
     """
-    spare = StructType([*schema.fields, StructField("_extra", StringType()), StructField("_corrupt", StringType())])
-    frames = []
+    paths: dict[str, list[str]] = {}
     for path, lang in sources:
-        if not os.path.exists(path) and "://" not in path:
-            continue
-        df = (
-            spark.read.schema(spare)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt")
-            .csv(path)
-        )
-        df = df.filter(F.col("_extra").isNull()).drop("_extra", "_corrupt")
-        frames.append(df.withColumn("source_lang", F.lit(lang)).withColumn("source_file", F.col("_metadata.file_name")))
-    if not frames:
-        return spark.createDataFrame([], StructType([*schema.fields, StructField("source_lang", StringType()), StructField("source_file", StringType())]))
-    out = frames[0]
-    for d in frames[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        paths.setdefault(lang, []).append(path)
+    schema = "file_name string, line_no bigint, n_fields int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXPORT_SCHEMA)
+    out = spark.createDataFrame([], f"{schema}, source_lang string")
+    for lang, given in paths.items():
+        found = existing(spark, given)
+        if found:
+            records = assemble_records(numbered_lines(spark, found))
+            records = records.withColumn("record", F.regexp_replace("record", "\\r\\z", ""))
+            out = out.unionByName(parse_records(records).withColumn("source_lang", F.lit(lang)))
+    return stored(out, "export-records")

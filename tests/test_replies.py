@@ -127,3 +127,12 @@ def test_parse_kinds(spark):
     rows = parse_replies(df).orderBy("call_id").collect()
     assert [r.kind for r in rows] == ["list", "object", "other", "other", "failed", "failed", "failed"]
     assert rows[0].n_elements == 2
+
+
+def test_numbers_keep_their_text(spark):
+    reply = '[{"keywords": [2.50, 1e2, -0, 12345678901234567890123, [1.0, "a"], {"k": null}], "topics": ["x"], "topics": ["y"]}]'
+    df = spark.createDataFrame([(1, ["a"], reply), (2, ["b"], "[NaN]"), (3, ["c"], "[" * 100_000)], "call_id int, comment_ids array<string>, reply string")
+    rows = unpack_labels(df).orderBy("call_id").collect()
+    assert rows[0].keywords == ["2.50", "1e2", "-0", "12345678901234567890123", '[1.0,"a"]', '{"k":null}']
+    assert rows[0].topics == ["y"]
+    assert [r.parse_status for r in rows] == ["ok", "failed", "failed"]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.functions import patterns as P
 from murmur.functions import text as T
 from murmur.operators import normalize as N
 from tests import reference_impl as R
@@ -146,3 +149,17 @@ def test_full_size_lexicon_and_stopwords(spark):
     stop = spark.range(30_000).select(F.lit("en").alias("lang"), F.concat(F.lit("s"), "id").alias("word"))
     df = spark.createDataFrame([("w7 s29999 w49999 other s5",), (None,)], "text string")
     assert [r.normalized_text for r in N.normalize_en(df, stop, lexicon).collect()] == ["w8 w50000 other", None]
+
+
+def test_emails_match_python_re_and_stay_linear():
+    from murmur.functions.cleaning import strip_emails
+
+    rng = random.Random(5)
+    pieces = ["a", "b1", ".", "-", "_", "%", "@", "@", " ", "é", ".io", ".com", "x.co"]
+    for _ in range(50_000):
+        s = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 12)))
+        assert strip_emails(s) == re.sub(P.PY_EMAIL, "", s), repr(s)
+    started = time.perf_counter()
+    for long in ("a-" * 200_000 + "@", "a-" * 200_000 + "@ x", "a@" * 200_000, "x@" + "a." * 200_000):
+        assert strip_emails(long) == long
+    assert time.perf_counter() - started < 4
