@@ -8,7 +8,8 @@ expression without alternatives, such as ``nav(ul(li(#)+)) article(h1(#) p(#)+)`
 
 The text slots of the wrapper's main part hold the article. All pages of the host
 are then matched with the wrapper; parts that no sample page had count as optional
-parts of where they stand. Texts that the wrapper knows as fixed are left out.
+parts of where they stand. Texts that the wrapper knows as fixed are left out,
+but for headings, which articles may share.
 """
 
 from __future__ import annotations
@@ -33,12 +34,15 @@ from murmur.sources.tables import read_table
 
 SAMPLE_PAGES = 8
 LONGEST_GROUP = 3
+MAX_DEPTH = 100  # elements nested deeper than this are read as part of the one around them
+WINDOW = 400
 NEARLY_ALL = 0.95
 
-ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# A tag that never closes ends at the next one.
+ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^'"<>])*+"""
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|textarea|svg|iframe|object)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
-    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>|<[!?/][^>]*>|<[a-z][^<>]*\Z",
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>|<[!?/][^<>]*+>?|<[a-z][^<>]*+>?",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -105,6 +109,8 @@ def _blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str, int]]:
     stack: list[Element] = []
     before: list[list[str]] = []  # by open element: the text before it, if its line goes on after it
     text: list[str] = []
+    deeper: list[str] = []  # tags of open elements beyond MAX_DEPTH
+    n_deeper: Counter[str] = Counter()
     at = n_inline = linked = 0
     in_link = False
 
@@ -136,9 +142,19 @@ def _blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str, int]]:
             continue
         if not inline:
             yield from block()
-        if token["end"]:
+        if token["end"] and n_deeper[tag]:
+            while (last := deeper.pop()) != tag:
+                n_deeper[last] -= 1
+            n_deeper[tag] -= 1
+        elif len(stack) == MAX_DEPTH and not token["end"]:
+            if tag not in EMPTY:
+                deeper.append(tag)
+                n_deeper[tag] += 1
+        elif token["end"]:
             names = [x.tag for x in stack]
             if tag in names:
+                deeper.clear()
+                n_deeper.clear()
                 yield from close(len(names) - 1 - names[::-1].index(tag))
         elif tag not in EMPTY and tag not in ("html", "body"):
             top = len(stack) - 1
@@ -234,28 +250,51 @@ def _aligned(a: Part, b: Part) -> Part:
     """The wrapper that fits whatever either of two wrappers fits."""
     if a.label == "#":
         return Part("#", texts=a.texts | {t: pages | a.texts.get(t, 0) for t, pages in b.texts.items()})
-    rows, columns = len(a.groups), len(b.groups)
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows - 1, -1, -1):
-        for j in range(columns - 1, -1, -1):
-            same = a.groups[i].labels == b.groups[j].labels
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], (1 + best[i + 1][j + 1]) if same else 0)
-    groups, i, j = [], 0, 0
-    while i < rows or j < columns:
-        if i < rows and j < columns and a.groups[i].labels == b.groups[j].labels and best[i][j] == 1 + best[i + 1][j + 1]:
+    groups = []
+    for i, j in _pairs([g.labels for g in a.groups], [g.labels for g in b.groups]):
+        if i is None or j is None:
+            alone = b.groups[j] if i is None else a.groups[i]
+            groups.append(Group(alone.parts, alone.repeated, True))
+        else:
             x, y = a.groups[i], b.groups[j]
             parts = [_aligned(p, q) for p, q in zip(x.parts, y.parts, strict=True)]
             groups.append(Group(parts, x.repeated or y.repeated, x.optional or y.optional))
-            i, j = i + 1, j + 1
-        elif j == columns or i < rows and best[i + 1][j] >= best[i][j + 1]:
-            groups.append(Group(a.groups[i].parts, a.groups[i].repeated, True))
-            i += 1
-        else:
-            groups.append(Group(b.groups[j].parts, b.groups[j].repeated, True))
-            j += 1
     return _folded(Part(a.label, groups))
 
 
+def _pairs(a: list[tuple[str, ...]], b: list[tuple[str, ...]]) -> Iterator[tuple[int | None, int | None]]:
+    """Positions in two sequences, in order: two with equal labels, as many as
+    can be, or one that has no partner. Long sequences are compared in windows,
+    each going on from the middle of the one before."""
+    i = j = 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            yield i, j
+            i, j = i + 1, j + 1
+            continue
+        x, y = a[i : i + WINDOW], b[j : j + WINDOW]
+        best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+        for m in range(len(x) - 1, -1, -1):
+            row, below, label = best[m], best[m + 1], x[m]
+            for n in range(len(y) - 1, -1, -1):
+                row[n] = below[n + 1] + 1 if label == y[n] else max(below[n], row[n + 1])
+        last = i + len(x) == len(a) and j + len(y) == len(b)
+        m = n = 0
+        while (m < len(x) and n < len(y)) and (last or m + n < WINDOW):
+            if x[m] == y[n]:
+                yield i + m, j + n
+                m, n = m + 1, n + 1
+            elif best[m + 1][n] >= best[m][n + 1]:
+                yield i + m, None
+                m += 1
+            else:
+                yield None, j + n
+                n += 1
+        i, j = i + m, j + n
+    yield from ((k, None) for k in range(i, len(a)))
+    yield from ((None, k) for k in range(j, len(b)))
+
+
 def infer_wrapper(pages: list[str]) -> Part:
     """Align pages one by one to a wrapper that fits them all."""
     wrapper = page_tree(pages[0]) if pages else Part("")
@@ -282,7 +321,7 @@ def main_part(wrapper: Part, n_pages: int) -> dict:
 
     ``kind`` is ``in`` for the article, ``way`` for what is around it and ``out``
     for the rest; ``fixed`` are texts of the template, which stand on all (three at
-    least) sample pages that have an article; ``again`` is where the next part of
+    least) sample pages that have an article, headings excepted; ``again`` is where the next part of
     the page is looked for first, the start of the group if it repeats.
 
     The article is what stands in article or main elements; without any, it is
@@ -320,9 +359,9 @@ def main_part(wrapper: Part, n_pages: int) -> dict:
         for g in part.groups if kind != "out" else []:
             first = len(parts)
             for p in g.parts:
-                if p.label == "#":
+                if p.label == "#" and HEADINGS.isdisjoint(map(_tag, path)):
                     fixed += [t for t, pages in p.texts.items() if in_article and has_template and pages & with_article == with_article]
-                elif not p.label.startswith("!"):
+                elif p.label != "#" and not p.label.startswith("!"):
                     parts.append(place(p, (*path, p.label), in_article) | {"again": first if g.repeated else len(parts)})
         if in_article and not any(p["fixed"] or p["parts"] for p in parts):
             parts = []  # all of it is text of the article

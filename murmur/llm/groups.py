@@ -32,17 +32,23 @@ def search_groups(rows: DataFrame, group: list, link: Linker) -> DataFrame:
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def found(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def found(parts: list[pa.RecordBatch]) -> np.ndarray:
         table = pa.Table.from_batches(parts)
         nodes = table.column("node").to_numpy()
-        known = table.column("label").to_numpy() if "label" in table.column_names else nodes
-        _, first, known = np.unique(known, return_index=True, return_inverse=True)
-        tops = link(table, first[known])
+        tops = np.arange(len(nodes))
+        if "label" in table.column_names:
+            _, first, known = np.unique(table.column("label").to_numpy(), return_index=True, return_inverse=True)
+            tops = first[known]
+        tops = link(table, tops)
         linked = tops != np.arange(len(tops))
-        return pa.RecordBatch.from_arrays([pa.array(nodes[tops[linked]]), pa.array(nodes[linked])], names=["a", "b"])
+        return np.stack([nodes[tops[linked]], nodes[linked]])
+
+    def batch_of(links: list[np.ndarray]) -> pa.RecordBatch:
+        a, b = np.concatenate(links, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
+        current, parts, links = None, [], []
         for batch in batches:
             keys = batch.column(0).to_numpy()
             borders = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
@@ -50,12 +56,15 @@ def search_groups(rows: DataFrame, group: list, link: Linker) -> DataFrame:
                 if start == stop:
                     continue
                 if keys[start] != current:
-                    if sum(p.num_rows for p in parts) > 1:
-                        yield found(parts)
+                    if len(parts) > 1 or parts and parts[0].num_rows > 1:
+                        links.append(found(parts))
                     current, parts = keys[start], []
                 parts.append(batch.slice(start, stop - start))
-        if sum(p.num_rows for p in parts) > 1:
-            yield found(parts)
+            if links:
+                yield batch_of(links)
+                links = []
+        if len(parts) > 1 or parts and parts[0].num_rows > 1:
+            yield batch_of([found(parts)])
 
     # Groups are told apart by a hash. Two that share it are searched as one, which finds the same links.
     keyed = rows.select(F.xxhash64(*group).alias("_group"), *[c for c in rows.columns if c not in ("group", "parts")])

@@ -1,21 +1,23 @@
 """Near-duplicates by SimHash: documents whose 64-bit fingerprints differ in at
 most three bits, and the groups that such links connect.
 
-Two fingerprints within the radius agree in at least one of its blocks if they
-are cut into one block more than the radius. So each distinct fingerprint goes
-to one shard per block, chosen by that block's value. A shard keeps its
-fingerprints in a BK-tree, whose children are keyed by their distance to the
-parent; a search follows only the edges within the radius of its own distance.
-Branches that are already linked to the searched fingerprint are skipped, so a
-dense group costs about as much as a sparse one and gives one link per
-fingerprint, not all pairs. Shards have a bounded size: a larger one is split,
-and each two of its parts are searched together.
+A fingerprint is cut into six blocks. Three differing bits leave three blocks or
+more as they are, so two fingerprints within the radius agree in one choice of
+three blocks at least. Each distinct fingerprint goes to one shard for each of
+the 20 choices. The 32 bits that a shard shares keep it small, also among
+billions of fingerprints.
+
+A shard keeps its fingerprints in a BK-tree, whose children are keyed by their
+distance to the parent; a search follows only the edges within the radius of its
+own distance. Branches that are already linked to the searched fingerprint are
+skipped, so a dense group costs about as much as a sparse one and gives one link
+per fingerprint, not all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,48 +25,54 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from murmur.llm.common import text_slices
+from murmur.llm.common import LOWER_BYTES, text_slices, word_chunks
+from murmur.llm.groups import components, links_in_groups
 from murmur.session import stored
 from murmur.sources.tables import read_table
 
 BITS = 64
 SHINGLE = 3
 RADIUS = 3
+SPARE_BLOCKS = 3  # blocks that a shard's fingerprints share
 SEED = 42
-MAX_TREE = 100_000
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+MAX_TREE = 50_000
+
+
+def shingle_hashes(text: bytes, shingle: int) -> Iterator[np.ndarray]:
+    """Hashes of a text's word shingles, in pieces of bounded size. A text of
+    fewer words than a shingle is a single one; without words there is none."""
+    last: list[bytes] = []
+    n = 0
+    for words in word_chunks(text, LOWER_BYTES):
+        words = last + words
+        runs = map(b" ".join, zip(*(words[i:] for i in range(shingle)), strict=False))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs, repeat(SEED)), np.uint64)
+        n += len(hashes)
+        yield hashes
+        last = words[len(words) - min(len(words), shingle - 1) :]
+    if not n and last:
+        yield np.array([xxhash.xxh64_intdigest(b" ".join(last), SEED)], np.uint64)
 
 
 def fingerprints(texts: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
     """The SimHash of each text as a signed 64-bit integer. A bit is set if
-    more than half of the word shingles' hashes have it; a text without words
-    has 0, one of fewer words than a shingle is a single shingle."""
-    hashes: list[int] = []
-    counts = []
-    for text in texts:
-        words = text.translate(LOWER).split()
-        if len(words) < shingle:
-            runs = [b" ".join(words)] if words else []
-        else:
-            runs = map(b" ".join, zip(*(words[i:] for i in range(shingle)), strict=False))
-        before = len(hashes)
-        hashes.extend(map(xxhash.xxh64_intdigest, runs, repeat(SEED)))
-        counts.append(len(hashes) - before)
-    n = np.array(counts, np.int64)
+    more than half of the word shingles' hashes have it; a text without words has 0."""
     out = np.zeros(len(texts), np.uint64)
-    some = np.flatnonzero(n)
-    if len(some):
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        starts = (np.cumsum(n) - n)[some]
-        set_in = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        out[some] = np.packbits(2 * set_in > n[some, None], axis=1, bitorder="little").view("<u8").ravel()
+    for i, text in enumerate(texts):
+        n, set_in = 0, np.zeros(BITS, np.int64)
+        for hashes in shingle_hashes(text, shingle):
+            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            set_in += bits.sum(axis=0, dtype=np.int32)
+            n += len(hashes)
+        out[i] = np.packbits(2 * set_in > n, bitorder="little").view("<u8")[0]
     return out.view(np.int64)
 
 
-def linked(prints: list[int], radius: int = RADIUS) -> list[int]:
+def linked(prints: list[int], radius: int = RADIUS, known: list[int] | None = None) -> list[int]:
     """For each of some distinct fingerprints, the smallest index of those it is
-    linked to, directly or over others, by at most ``radius`` differing bits."""
-    group = list(range(len(prints)))
+    linked to, directly or over others, by at most ``radius`` differing bits.
+    ``known`` are links from before: for each fingerprint, an index not above its own."""
+    group = list(known or range(len(prints)))
 
     def top(i: int) -> int:
         while group[i] != i:
@@ -106,83 +114,43 @@ def links(prints: DataFrame, radius: int = RADIUS, max_tree: int = MAX_TREE) ->
     """Links between distinct fingerprints (column ``fingerprint``, long) that
     connect all within ``radius`` bits: ``a``, ``b``, at most one for each
     fingerprint and shard."""
-    spark = prints.sparkSession
-    width = -(-BITS // (radius + 1))
-    block = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(i).alias("i"), F.shiftrightunsigned("fingerprint", i * width).bitwiseAND((1 << min(width, BITS - i * width)) - 1).alias("value"))
-                for i in range(radius + 1)
-            ]
-        )
-    )
-    keyed = prints.select("fingerprint", block.alias("block")).select("fingerprint", "block.i", "block.value")
-    parts = keyed.groupBy("i", "value").count().where(F.col("count") > 1).withColumn("parts", F.ceil(F.col("count") / (max_tree / 2)).cast("int"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    sharded = (
-        keyed.join(parts, ["i", "value"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("fingerprint", F.struct("i", "value", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")).alias("shard"))
-    )
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, members = None, []
-
-        def found() -> pa.RecordBatch:
-            tops = linked(members, radius)
-            pairs = [(members[t], members[i]) for i, t in enumerate(tops) if t != i]
-            signed = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(signed[:, 0]), pa.array(signed[:, 1])], names=["a", "b"])
-
-        for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            values = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64).tolist()
-            borders = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-            for start, stop in zip(borders, borders[1:], strict=False):
-                if start == stop:
-                    continue
-                if keys[start] != shard:
-                    if len(members) > 1:
-                        yield found()
-                    shard, members = keys[start], []
-                members.extend(values[start:stop])
-        if len(members) > 1:
-            yield found()
-
-    # Shards are told apart by a hash; if two ever share it, they are searched as one, which finds the same links.
-    return (
-        sharded.select(F.xxhash64("shard").alias("key"), "fingerprint")
-        .repartition(n, "key")
-        .sortWithinPartitions("key")
-        .mapInArrow(search, "a long, b long")
-    )
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of links ``a``, ``b`` (longs): ``node``, ``root``
-    (the component's smallest node), for all nodes with links.
-
-    Two steps take turns until nothing changes. The first links each node's
-    larger neighbours to its smallest one, the second does so with the smaller
-    neighbours. Components turn into stars in a number of turns that grows with
-    the logarithm of their size. Each turn is written to the shared folder.
-    """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    edges, before = stored(edges, "links"), None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
-        if state[0] == 0 or state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(smallest, "a")
-        turned = small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest)
-        edges = stored(turned.distinct(), "links")
+    n_blocks = min(BITS, radius + SPARE_BLOCKS)
+    borders = [BITS * i // n_blocks for i in range(n_blocks + 1)]
+    blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(borders, borders[1:], strict=False)]
+    masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - radius)]
+    signed = [int(np.array(m, np.uint64).view(np.int64)) for m in masks]
+    shards = F.array(*[F.xxhash64(F.lit(i), F.col("node").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+    keyed = prints.select(F.col("fingerprint").alias("node")).withColumn("group", F.explode(shards))
+    shared = stored(keyed.groupBy("group").count().where("count > 1").select("group"), "shards")
+    rows = stored(keyed.join(shared, "group").withColumn("weight", F.lit(1)), "shards")
+
+    def link(table: pa.Table, tops: np.ndarray) -> np.ndarray:
+        values = table.column("node").to_numpy().view(np.uint64).tolist()
+        if len(values) == 2:  # most shards
+            return tops if (values[0] ^ values[1]).bit_count() > radius else np.zeros(2, np.int64)
+        return np.array(linked(values, radius, tops.tolist()), np.int64)
+
+    return links_in_groups(rows, link, max_tree)
+
+
+def fingerprint_groups(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's fingerprint (``doc_id``, ``text_hash``, ``fingerprint``),
+    and for each fingerprint the first document of its group (``first``: the
+    smallest ``doc_id`` and its ``text_hash``). Both are stored."""
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(fingerprints(texts, shingle))], names=["doc_id", "text_hash", "fingerprint"])
+
+    given = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    printed = stored(given.mapInArrow(prints, "doc_id long, text_hash long, fingerprint long"), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min(first).alias("first")), "fingerprints")
+    roots = stored(components(links(distinct, radius)), "components")
+    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = stored(rooted, "components")
+    firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "components")
+    return printed, stored(rooted.drop("first").join(firsts, "root").select("fingerprint", "first"), "components")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
@@ -191,32 +159,28 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the
     smallest ``doc_id`` that links reach. Null, empty and blank texts have
     fingerprint 0, which is linked like any other. Copies share a fingerprint,
-    so only distinct fingerprints are searched.
+    so only distinct fingerprints are searched. Long texts are read in pieces.
     """
-
-    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(fingerprints(texts, shingle))], names=["doc_id", "fingerprint"])
-
-    printed = stored(docs.select("doc_id", "text").mapInArrow(prints, "doc_id long, fingerprint long"), "fingerprints")
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(links(distinct, radius))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    printed, groups = fingerprint_groups(docs, shingle, radius)
+    return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates,
-    with all columns. Rows that repeat an id count once; documents without an
-    id are kept as they are, since no id can stand for them."""
-    kept = near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_nth", F.row_number().over(first)).where("_nth = 1")
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    with all columns.
+
+    Rows that share an id but not their text are documents of their own. Of rows
+    that share both, one stays, always the same. Documents without an id are kept
+    as they are, since no id can stand for them.
+    """
+    named = docs.where("doc_id is not null")
+    _, groups = fingerprint_groups(named, SHINGLE, RADIUS)
+    kept = groups.select("first.*").distinct()
+    row, rest = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")), [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = named.select(row.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.to_json(F.struct(F.lit(0).alias("0"), *[F.col(f"`{c}`") for c in rest])).alias("rest"))
+    packed = packed.join(kept, (packed.key.id == kept.doc_id) & (packed.key.hash == kept.text_hash), "left_semi")
+    nth = F.row_number().over(Window.partitionBy("key.id", "key.hash").orderBy("rest"))
+    return packed.withColumn("nth", nth).where("nth = 1").select("row.*").union(docs.where("doc_id is null"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

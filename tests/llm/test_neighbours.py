@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import xxhash
@@ -61,6 +62,33 @@ def test_near_duplicates_of_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 6, 8, 9] and kept.columns == df.columns
 
 
+def test_ids_that_repeat_with_other_texts(spark):
+    df = spark.createDataFrame([(1, "some text a b c"), (5, "some text a b c"), (5, "quite another one with words"), (None, "x")], "doc_id long, text string")
+    kept = sorted(map(tuple, simhash.one_of_each(df).collect()), key=repr)
+    assert kept == [(1, "some text a b c"), (5, "quite another one with words"), (None, "x")]
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(df).collect()}
+    assert groups == {(1, 1), (5, 1), (5, 5), (None, None)}
+
+
+def test_long_texts_are_read_in_pieces():
+    words = [f"w{i % 1000}" for i in range(900_000)]
+    text = " ".join(words).encode()
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(len(words) - 2)], np.uint64)
+    bits = sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(hashes))
+    assert simhash.fingerprints([text, b"", b"a b"]).view(np.uint64).tolist() == [bits, 0, xxhash.xxh64_intdigest(b"a b", 42)]
+
+
+def test_many_fingerprints_that_share_bits(spark):
+    rng = np.random.default_rng(9)
+    prints = np.unique(rng.integers(0, 1 << 47, 100_000, np.int64) << 16 | 12345)
+    near = prints[:50] ^ (1 << 40) ^ (1 << 3)
+    df = spark.createDataFrame([(int(p),) for p in [*prints, *near]], "fingerprint long").distinct()
+    started = time.perf_counter()
+    found = {frozenset(r) for r in simhash.links(df).distinct().collect()}
+    assert {frozenset(map(int, p)) for p in zip(prints[:50], near, strict=True)} <= found
+    assert time.perf_counter() - started < 60
+
+
 def test_nearest_equal_a_full_sort(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in rng.integers(-3, 3, 4) / 4] for _ in range(300)]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -241,6 +242,27 @@ def test_wrapper_has_optional_and_repeated_groups():
     assert extraction.expression(wrapper) == "h1(#) h2(\"sub\")? p(#)+"
 
 
+def test_headings_that_all_articles_share_stay():
+    page = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>salt {0}</p><h2>Steps</h2><p>stir {0}</p></article>"
+    assert article(*[page.format(i) for i in range(5)]) == "Dish 0\nIngredients\nsalt 0\nSteps\nstir 0"
+
+
+def test_pages_of_any_shape_are_read_in_seconds():
+    deep = "<article><p>before</p>" + "<div>" * 100_000 + "inside" + "</div>" * 100_000 + "<p>after</p></article>"
+    open_deep = "<article>" + "<div>a " * 20_000
+    open_tags = "<article><p>text</p></article>" + "<a " * 330_000
+    odd_ends = "<article><p>text</p></article>" + "</ " * 330_000 + '<a "' * 100_000
+    started = time.perf_counter()
+    assert article(deep) == "before\ninside\nafter"
+    assert article(deep, deep.replace("inside", "within")) == "before\ninside\nafter"
+    assert len(article(open_deep).splitlines()) == 20_000
+    assert article(open_tags) == "text" and article(odd_ends) == "text"
+    rng = random.Random(1)
+    many = ["<article>" + "".join(f"<{rng.choice(['p', 'div', 'ul', 'h2', 'pre'])}>{k} {i}" for i in range(20_000)) + "</article>" for k in range(2)]
+    assert len(article(*many).splitlines()) == 20_000
+    assert time.perf_counter() - started < 60
+
+
 def test_group_names_do_not_make_a_text_toxic(spark):
     # Invented rows in which one group is named mostly beside insults.
     rng = random.Random(6)
