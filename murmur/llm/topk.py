@@ -1,43 +1,66 @@
 """Exact nearest vectors by inner product, in tiles.
 
-Queries and candidates are cut into blocks of bounded size. Each pair of blocks
-is one matrix product; the best candidates of every query in the tile are kept
-by partial selection. The lists of a query's tiles are then merged level by
-level, so no task sees more than a few hundred lists of one query.
+Vectors are packed into blocks once, and the queries among them into blocks of
+their own. Every task reads a share of the candidate blocks and takes the query
+blocks one after another, so no vector is shuffled. Each pair of blocks is one
+matrix product, of which the best candidates of every query are kept by partial
+selection. A task's tiles are merged as they come; the lists of different tasks
+are merged level by level, so no group holds more than a few hundred entries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.session import stored
 from murmur.sources.tables import read_table
 
 K = 5
 QUERY_STEP = 50
 SCALE = 256
-QUERY_BLOCK = 512
-CANDIDATE_BLOCK = 4096
+BLOCK = 4096
+QUERY_BLOCKS_AT_ONCE = 64
 FAN_IN = 64
+BLOCKS = "is_query boolean, dim int, rows binary, ids binary, data binary"
+FOUND = ("query_row", "query_id", "vec_id", "score")
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of the rows that take part: an id,
-    and a vector of finite components. A repeated id counts once, with its
-    smallest vector."""
+def packed(vectors: DataFrame, is_query, scale: int, block: int) -> DataFrame:
+    """Blocks of vectors of one length with components ``floor(scale * x)``, for
+    all rows that have an id and a vector of finite components. ``rows`` number
+    the vectors, since ids may repeat; within a block they are in order of ids."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (
-        vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-        .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & (F.size("embedding") > 0))
+    usable = usable.select(
+        F.monotonically_increasing_id().alias("row"), "vec_id", F.coalesce(is_query, F.lit(False)).alias("is_query"), F.col("embedding").cast("array<double>").alias("embedding")
     )
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, ids, asked = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            sizes = pc.list_value_length(batch.column(3)).to_numpy()
+            for dim in np.unique(sizes).tolist():
+                here = np.flatnonzero(sizes == dim)
+                values = batch.column(3).take(pa.array(here)).flatten().to_numpy().reshape(-1, dim)
+                values = np.floor(values * scale)
+                order = np.argsort(ids[here], kind="stable")
+                for kind in (False, True):
+                    chosen = order[asked[here][order]] if kind else order
+                    for part in (chosen[i : i + block] for i in range(0, len(chosen), block)):
+                        columns = [rows[here][part], ids[here][part], values[part]]
+                        yield pa.RecordBatch.from_pylist([{"is_query": kind, "dim": dim, **dict(zip(("rows", "ids", "data"), (c.tobytes() for c in columns), strict=True))}], PACKED)
+
+    return stored(usable.mapInArrow(pack, BLOCKS), "vector-blocks")
+
 
-def quantised(embeddings: pd.Series, scale: int) -> np.ndarray:
-    return np.floor(np.stack(embeddings.to_numpy()).astype(np.float64) * scale)
+PACKED = pa.schema([("is_query", pa.bool_()), ("dim", pa.int32()), ("rows", pa.binary()), ("ids", pa.binary()), ("data", pa.binary())])
 
 
 def tile_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -50,69 +73,76 @@ def tile_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ candidates.astype(np.int64).T
 
 
-def best_of_tile(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of each query's ``k`` best other candidates, ties
-    to the smaller id. Columns must be in ascending order of id."""
-    lowest = np.iinfo(np.int64).min
-    own = query_ids[:, None] == ids[None, :]
-    masked = np.where(own, lowest, scores)
-    k = min(k, len(ids))
-    border = np.partition(masked, len(ids) - k, axis=1)[:, len(ids) - k]
+def best_of_tile(own: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of each query's ``k`` best candidates, ties to the
+    smaller id. ``own`` marks the query itself. Columns must be in ascending
+    order of id."""
+    masked = np.where(own, np.iinfo(np.int64).min, scores)
+    k = min(k, scores.shape[1])
+    border = np.partition(masked, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
     better = masked > border[:, None]
     level = masked == border[:, None]
     wanted = k - better.sum(axis=1)
-    chosen = (better | level & (np.cumsum(level, axis=1) <= wanted[:, None])) & ~own
-    return np.nonzero(chosen)
-
-
-def nearest(
-    vectors: DataFrame,
-    is_query,
-    k: int = K,
-    scale: int = SCALE,
-    query_block: int = QUERY_BLOCK,
-    candidate_block: int = CANDIDATE_BLOCK,
-) -> DataFrame:
+    return np.nonzero((better | level & (np.cumsum(level, axis=1) <= wanted[:, None])) & ~own)
+
+
+def best_of_lists(lists: list[np.ndarray], k: int) -> np.ndarray:
+    """Merge found candidates (columns as in ``FOUND``) to the ``k`` best of each query."""
+    found = np.concatenate(lists)
+    found = found[np.lexsort((found[:, 2], -found[:, 3], found[:, 0]))]
+    starts = np.flatnonzero(np.r_[True, found[1:, 0] != found[:-1, 0]][: len(found)])
+    nth = np.arange(len(found)) - np.repeat(starts, np.diff(np.r_[starts, len(found)]))
+    return found[nth < k]
+
+
+def nearest(vectors: DataFrame, is_query, k: int = K, scale: int = SCALE, block: int = BLOCK) -> DataFrame:
     """For every query, the ``k`` other vectors with the highest integer inner
     product: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     ``is_query`` is a condition on ``vec_id`` that picks the queries; all rows
     are candidates. Components x count as ``floor(scale * x)``. Ties go to the
-    smaller id. Vectors are compared with those of their own length only.
+    smaller id. Vectors are compared with those of their own length only; null
+    and empty vectors and those with null or infinite components take no part.
+    Rows that repeat an id are vectors of their own.
     """
-    spark = vectors.sparkSession
-    usable = usable_vectors(vectors).withColumn("dim", F.size("embedding")).where("dim > 0")
-    n, n_queries = vectors.agg(F.count(F.lit(1)), F.count(F.when(is_query, 1))).first()
-    blocks, query_blocks = -(-n // candidate_block) or 1, -(-n_queries // query_block) or 1
-
-    def block(count: int):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    def every(count: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    queries = usable.where(is_query).select(
-        F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.col("dim").alias("query_dim"), block(query_blocks).alias("own"), every(blocks).alias("with")
-    )
-    candidates = usable.select("vec_id", "embedding", "dim", block(blocks).alias("block"), every(query_blocks).alias("query_block"))
-
-    def tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if not len(left) or not len(right):
-            return pd.DataFrame({"query_id": [], "block": [], "vec_id": [], "score": []})
-        right = right.sort_values("vec_id")
-        query_ids, ids = left.query_id.to_numpy(), right.vec_id.to_numpy()
-        scores = tile_scores(quantised(left["query"], scale), quantised(right.embedding, scale))
-        rows, columns = best_of_tile(query_ids, ids, scores, k)
-        return pd.DataFrame({"query_id": query_ids[rows], "block": right.block.iloc[0], "vec_id": ids[columns], "score": scores[rows, columns]})
-
-    tiles = queries.groupBy("own", "with", "query_dim").cogroup(candidates.groupBy("query_block", "block", "dim"))
-    best = tiles.applyInPandas(tile, "query_id long, block int, vec_id long, score long")
+    blocks = packed(vectors, is_query, scale, block)
+    queries = blocks.where("is_query").select(F.col("dim").alias("query_dim"), F.col("rows").alias("query_rows"), F.col("ids").alias("query_ids"), F.col("data").alias("queries"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, np.ndarray] = {}
+
+        def lists() -> pa.RecordBatch:
+            columns = np.concatenate(list(best.values())).T
+            part = np.full(columns.shape[1], TaskContext.get().partitionId())
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(part)], names=[*FOUND, "part"])
+
+        for batch in batches:
+            for pair in batch.to_pylist():
+                dim = pair["dim"]
+                if dim != pair["query_dim"]:
+                    continue
+                query_rows, query_ids, rows, ids = (np.frombuffer(pair[c], np.int64) for c in ("query_rows", "query_ids", "rows", "ids"))
+                scores = tile_scores(*(np.frombuffer(pair[c]).reshape(-1, dim) for c in ("queries", "data")))
+                i, j = best_of_tile(query_rows[:, None] == rows, scores, k)
+                found = np.stack([query_rows[i], query_ids[i], ids[j], scores[i, j]], axis=1)
+                key = int(query_rows[0])
+                if key not in best and len(best) == QUERY_BLOCKS_AT_ONCE:
+                    yield lists()
+                    best.clear()
+                best[key] = best_of_lists([best[key], found] if key in best else [found], k)
+        if best:
+            yield lists()
+
+    # Whole blocks of the stated queries meet whole blocks of candidates; rows are never paired.
+    tiles = queries.crossJoin(blocks.where("not is_query").drop("is_query"))
+    found = stored(tiles.mapInArrow(search, ", ".join(f"{c} long" for c in (*FOUND, "part"))), "nearest")
     entry = F.struct((-F.col("score")).alias("minus"), F.col("vec_id"))
-    lists = best.groupBy("query_id", F.floor(F.col("block") / FAN_IN).alias("block")).agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("top"))
-    groups = -(-blocks // FAN_IN)
+    query = ["query_row", "query_id"]
+    lists = found.groupBy(*query, F.floor(F.col("part") / FAN_IN).alias("part")).agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("top"))
+    groups = (found.agg(F.max("part")).first()[0] or 0) // FAN_IN + 1
     while groups > 1:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k)
-        lists = lists.groupBy("query_id", F.floor(F.col("block") / FAN_IN).alias("block")).agg(merged.alias("top"))
+        lists = lists.groupBy(*query, F.floor(F.col("part") / FAN_IN).alias("part")).agg(merged.alias("top"))
         groups = -(-groups // FAN_IN)
     return lists.select("query_id", F.posexplode("top").alias("at", "entry")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), "entry.vec_id", (-F.col("entry.minus")).alias("score")

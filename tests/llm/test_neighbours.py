@@ -94,7 +94,7 @@ def test_nearest_equal_a_full_sort(spark):
     vectors = [[float(x) for x in rng.integers(-3, 3, 4) / 4] for _ in range(300)]
     vectors += [None, [None, 1.0, 1.0, 1.0], [float("nan")] * 4, [float("inf")] * 4, []]
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
-    got = topk.nearest(df, F.col("vec_id") % 10 == 0, k=5, query_block=7, candidate_block=3).collect()
+    got = topk.nearest(df, F.col("vec_id") % 10 == 0, k=5, block=7).collect()
     m = np.floor(np.array(vectors[:300]) * 256).astype(int)
     want = []
     for q in range(0, 300, 10):
@@ -103,3 +103,11 @@ def test_nearest_equal_a_full_sort(spark):
         want += [(q, k, i, scores[i]) for k, i in enumerate(best, 1)]
     assert sorted(map(tuple, got)) == want
     assert topk.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_that_repeat_an_id_count_one_by_one(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0]), (4, [0.0, 0.5]), (5, [9.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, topk.nearest(df, F.col("vec_id") == 0, k=2, scale=2).collect()))
+    assert got == [(0, 1, 3, 4), (0, 1, 3, 4), (0, 2, 3, 4), (0, 2, 3, 4)]
+    assert topk.nearest(df, F.col("vec_id") == 5).count() == 0
