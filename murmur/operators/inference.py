@@ -92,7 +92,6 @@ def generate(
     return df.select(*ids, user_col).repartition(n).mapInPandas(run, schema)
 
 
-# Per-comment topics of the labelling guide, in the guide's order.
 # Words that mark a comment as being about AI, in English, Portuguese and Spanish.
 AI_TERMS = frozenset(
     "ai ia artificial chatbot chatbots gpt chatgpt llm model models robot robots robo robos deepfake "
@@ -102,39 +101,40 @@ AI_TERMS = frozenset(
 # Words that suggest AI-generated content.
 GENERATED_TERMS = frozenset("generated gerado gerada fake fakes deepfake deepfakes voice voz synthetic".split())
 
+# Frequent words of the comments, by the topic that they point to.
 COMMENT_TOPIC_TERMS = {
-    "scientific progress": "research science breakthrough model models gpt ciencia pesquisa",
-    "productivity and workplace efficiency": "tools tool productivity automation work trabalho ferramenta",
-    "labor displacement": "job jobs emprego empregos replace replaced unemployment trabajo",
-    "education and learning": "school students student teacher teachers learning escola alunos professor",
-    "creativity": "art music song songs writing artists arte musica",
-    "regulation and governance": "law laws copyright government lei leis regulation",
-    "AI ethics": "bias safety ethics alignment etica",
-    "existential risk / AGI concerns": "scary fear fears extinction sentient agi medo",
-    "misinformation and deepfakes": "fake fakes deepfake deepfakes fraud scam mentira",
-    "geopolitical competition": "china usa countries war guerra",
-    "everyday AI applications": "chatbot chatgpt phone phones apps app assistant",
+    "scientific progress": "informação information data engines",
+    "productivity and workplace efficiency": "assistant assistants boxes tempo drivers",
+    "labor displacement": "jobs empregos emprego trabajo drivers nurses lawyers",
+    "education and learning": "teachers professor alunos students classes escola",
+    "creativity": "songs stories dreams pictures images writers música",
+    "regulation and governance": "rules governo leis lei laws rights",
+    "AI ethics": "privacy bias safety segurança",
+    "existential risk / AGI concerns": "humans humanos scary medo miedo mundo",
+    "misinformation and deepfakes": "falso mentira verdade deepfakes",
+    "geopolitical competition": "countries china",
+    "everyday AI applications": "celular aplicativo chatbot prompts apps",
 }
 GROUP_TOPIC_TERMS = {
-    "war": "war guerra military",
-    "robots": "robot robots robo robos",
-    "art/video/audio": "art music song songs video voice arte musica",
-    "programming": "code coding programming python programacao",
-    "devices/softwares": "phone phones app apps software computer computers",
-    "jobs": "job jobs work emprego trabalho trabajo",
-    "AI celebrities or companies": "openai google nvidia musk altman company companies",
-    "AI models": "gpt chatgpt model models gemini claude llm",
-    "games": "game games gaming jogo jogos",
-    "fears": "scary fear fears medo danger",
-    "regulamentation or laws": "law laws lei leis regulation copyright",
-    "politics": "election politics politica government",
-    "environment": "energy climate environment clima",
-    "hardware": "chip chips gpu gpus hardware servers",
-    "science": "science research ciencia pesquisa",
-    "investment in AI": "invest investment stock stocks money",
-    "business/money": "money business dinheiro negocio",
-    "religion/spirituality": "god church deus igreja",
-    "tutorial/general use": "how tutorial use usar como",
+    "war": "knives guerra",
+    "robots": "robots robot robô robôs",
+    "art/video/audio": "song songs música voz images",
+    "programming": "coders programação",
+    "devices/softwares": "celular aplicativo iphone glasses computador",
+    "jobs": "jobs empregos nurses drivers",
+    "AI celebrities or companies": "empresas company",
+    "AI models": "modelo models prompts chatbot",
+    "games": "players games",
+    "fears": "scary medo miedo",
+    "regulamentation or laws": "rules leis laws rights",
+    "politics": "governo parties countries",
+    "environment": "trees leaves wolves",
+    "hardware": "chips servers machines",
+    "science": "data doctors",
+    "investment in AI": "investment crypto signals",
+    "business/money": "dinheiro deals promo",
+    "religion/spirituality": "churches",
+    "tutorial/general use": "tips explicação aula",
 }
 
 _MEMBER_LINE = re.compile(r'(?:^|\n)(\d+)\. "')
