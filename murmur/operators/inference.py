@@ -198,6 +198,28 @@ class GroupLexiconLabeller:
         return out
 
 
+# Words of advertising and scams in comments, and frequent words that tell languages apart.
+SPAM_TERMS = frozenset("promo deals cheap gift ganhe clique crypto signals followers whatsapp investment sigo loja limited offer".split())
+LANGUAGE_TERMS = {
+    "English": frozenset("the this that and you very people what is".split()),
+    "Portuguese": frozenset("não você vocês muito uma essa esse isso que".split()),
+    "Spanish": frozenset("muy pero gracias todas más una esto".split()),
+}
+
+
+class ScreeningLexicon:
+    """Judges a comment from word lists, in the reply format of the screening model."""
+
+    def generate(self, prompts: list[list[dict]], max_tokens: int) -> list[str]:
+        out = []
+        for messages in prompts:
+            words = set(_WORD.findall(next(m["content"] for m in messages if m["role"] == "user").lower()))
+            language = max(LANGUAGE_TERMS, key=lambda name: len(words & LANGUAGE_TERMS[name]))
+            found = sorted(words & SPAM_TERMS)
+            out.append(f" {', '.join(found) or 'none'}\n- SPAM: {'Yes' if found else 'No'}\n- LANGUAGE: {language}")
+        return out
+
+
 def lexicon_labeller() -> LexiconLabeller:
     return LexiconLabeller()
 
@@ -206,5 +228,7 @@ def group_lexicon_labeller() -> GroupLexiconLabeller:
     return GroupLexiconLabeller()
 
 
+SCREENING_BACKEND = BackendSpec(ScreeningLexicon, "screening-lexicon")
 LEXICON_BACKEND = BackendSpec(lexicon_labeller, "lexicon-labeller")
-GROUP_LEXICON_BACKEND = BackendSpec(group_lexicon_labeller, "group-lexicon-labeller")
+GROUP_SCREENING_BACKEND = BackendSpec(ScreeningLexicon, "screening-lexicon")
+LEXICON_BACKEND = BackendSpec(group_lexicon_labeller, "group-lexicon-labeller")

@@ -21,7 +21,8 @@ from murmur.functions import prompts as PR
 from murmur.functions.text import word_count
 from murmur.functions.verdicts import language_verdict, spam_verdict
 from murmur.operators import stats as S
-from murmur.operators.inference import BackendSpec, generate
+from murmur.operators.inference import SCREENING_BACKEND, BackendSpec, generate
+from murmur.operators.reply_store import with_replies
 from murmur.operators.selection import filter_min_words
 from murmur.plans.common import KEY, comments, spread, table
 from murmur.session import new_work_dir
@@ -170,6 +171,21 @@ def screened_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screen(filter_min_words(comments(spark, tables_dir)), replies=table(spark, tables_dir, "screening_replies"))
 
 
+def screen_with_store(comments_df: DataFrame, store_path: str, backend: BackendSpec = SCREENING_BACKEND) -> DataFrame:
+    """Verdicts for comments of more than three words, each with the model's
+    ``reply``. Replies are kept under ``store_path``, and only prompts that it
+    doesn't have are sent."""
+    rows = filter_min_words(comments_df).withColumn("user_message", PR.screening_user_message("text"))
+    prompt = (PR.SCREENING_SYSTEM_PROMPT, "user_message", SCREENING_MAX_TOKENS, PR.SCREENING_ANSWER_PREFIX)
+    return attach_verdicts(with_replies(rows, store_path, backend, *prompt)).drop("user_message")
+
+
+def screen_with_reply_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screen all comments with a live model, starting with an empty store."""
+    rows = comments(spark, tables_dir).select(*KEY, "comment_id", "text")
+    return screen_with_store(rows, new_work_dir(spark, "reply-store")).drop("text")
+
+
 def retention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept and dropped by the word filter and by the spam screen."""
     raw = comments(spark, tables_dir)
