@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.text import word_count
-from murmur.operators.ordering import input_order, input_order_struct
+from murmur.operators.ordering import global_positions, input_order, input_order_struct
+
+ONE_TASK_ROWS = 100_000
 
 
 def filter_min_words(df: DataFrame, text: str = "text", more_than: int = 3, count_col: str | None = None) -> DataFrame:
@@ -49,10 +51,17 @@ def top_per_group(
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
-    """The first n rows in input order; n <= 0 keeps all rows."""
+    """The first n rows in input order; n <= 0 keeps all rows.
+
+    Up to ``ONE_TASK_ROWS`` rows are gathered in one task. More are picked by
+    their position, where they lie. ``order`` must tell all rows apart.
+    """
     if n <= 0:
         return df
-    return df.orderBy(*(list(order) if order is not None else input_order())).limit(n)
+    keys = list(order) if order is not None else input_order()
+    if n <= ONE_TASK_ROWS:
+        return df.orderBy(*keys).limit(n)
+    return global_positions(df, keys, "_position").where(F.col("_position") < n).drop("_position")
 
 
 def dedupe_first(

@@ -10,8 +10,11 @@ ranges of values, so one group's distinct values need not fit into one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,11 +205,29 @@ def histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out
 
 
+def _kernel_sums(points: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One vector of kernel sums for each column among a task's values."""
+    totals: dict[str, np.ndarray] = {}
+    steps = np.arange(points)
+    for batch in batches:
+        names = batch.column("column").to_numpy(zero_copy_only=False)
+        value, count, width, low, step = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("value", "_c", "b", "lo", "step"))
+        for name in set(names):
+            for at in np.array_split(rows := np.flatnonzero(names == name), len(rows) // 4096 + 1):
+                x = low[at[:1]] + steps * step[at[:1]]
+                kernels = np.exp(-(((x - value[at, None]) / width[at, None]) ** 2) / 2)
+                totals[name] = totals.get(name, 0.0) + count[at] @ kernels
+    if totals:
+        yield pa.RecordBatch.from_pydict({"column": list(totals), "sums": [t.tolist() for t in totals.values()]})
+
+
 def density(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max.
 
     Bandwidth is Scott's rule, s x n^(-1/5). ``scaled`` is the density times
     n times the histogram bin width, the height drawn over a histogram.
+    Each task adds its values up to one vector of grid points, and only these
+    vectors are shuffled.
     Columns with fewer than 2 values or zero spread give no rows.
     """
     values = long_values(df, cols).filter(F.col("value").isNotNull())
@@ -221,23 +242,14 @@ def density(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     layout = bin_layout(df, cols).select("column", "bins")
     stats = stats.join(layout, "column").withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
     freq = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    grid = freq.join(F.broadcast(stats), "column").select(
-        "column", "value", "_c", "n", "b", "lo", "width", step.alias("step"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"),
-    )
-    grid = grid.withColumn("x", F.col("lo") + F.col("j") * F.col("step"))
-    kern = F.col("_c") * F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("b"), 2) / 2)
-    sums = grid.groupBy("column", "j").agg(
-        F.first("x").alias("x"),
-        F.sum(kern).alias("_k"),
-        F.first("n").alias("n"),
-        F.first("b").alias("b"),
-        F.first("width").alias("width"),
-    )
+    # One row per column.
+    shape = stats.select("column", "n", "b", "lo", "width", ((F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("step"))
+    weighed = freq.join(F.broadcast(shape), "column").select("column", "value", "_c", "b", "lo", "step")
+    parts = weighed.mapInArrow(partial(_kernel_sums, points), "column string, sums array<double>")
+    sums = parts.select("column", F.posexplode("sums").alias("j", "_k")).groupBy("column", "j").agg(F.sum("_k").alias("_k"))
     dens = F.col("_k") / (F.col("n") * F.col("b") * F.lit(math.sqrt(2 * math.pi)))
-    return sums.select(
-        "column", F.col("j").cast("int").alias("j"), "x", dens.alias("density"),
+    return sums.join(F.broadcast(shape), "column").select(
+        "column", "j", (F.col("lo") + F.col("j") * F.col("step")).alias("x"), dens.alias("density"),
         (dens * F.col("n") * F.col("width")).alias("scaled"),
     )
 
