@@ -4,8 +4,11 @@ All known phrases and notice templates are put into one suffix automaton over
 words. A document is streamed through it once: at each word the automaton knows
 the longest run of words up to there that stands in any template (the matching
 statistics). Phrases are recognised where such a run ends with them. Long runs
-are chained to spans of a template in template order, and a template counts as
-found if its spans cover enough of it.
+are chained to spans of each template that has them, in template order, and a
+template counts as found if a span covers enough of it. Licenses share whole
+paragraphs, so of the templates for one passage the one that covers most of it
+wins. Licenses are also known by their names and by SPDX identifiers, unless
+the text of another license mentions them.
 
 The Creative Commons notices differ in a word or two, so most of each is covered
 by any other. They are told apart by the license's name, which has to be there.
@@ -16,6 +19,7 @@ from __future__ import annotations
 import importlib.resources
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import product
 
 import pyarrow as pa
@@ -53,8 +57,22 @@ def _creative_commons_names() -> dict[str, str]:
     return names | dict.fromkeys(plain, "cc-by")
 
 
+def _license_names() -> dict[str, str]:
+    """Names and SPDX identifiers that are enough to know a license, and its label.
+    Of an SPDX expression, the first identifier counts."""
+    names = {
+        "lesser general public license": "lgpl", "library general public license": "lgpl", "affero general public license": "agpl",
+        "mozilla public license": "mpl", "eclipse public license": "epl", "boost software license": "bsl", "zlib license": "zlib", "isc license": "isc",
+        "bsd 2 clause": "bsd-2", "bsd 3 clause": "bsd-3",
+    }
+    identifiers = {i: i for i in ("mit", "apache", "gpl", "lgpl", "agpl", "mpl", "epl", "bsl", "isc", "zlib", "unlicense", "artistic")}
+    identifiers |= {"bsd 2 clause": "bsd-2", "bsd 3 clause": "bsd-3"}
+    return names | {f"spdx license identifier {i}": label for i, label in identifiers.items()}
+
+
 COVERED = 0.5
 NAMES = _creative_commons_names()
+OWN_NAMES = _license_names()
 
 SCAN_SCHEMA = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -70,33 +88,40 @@ SCAN_ARROW = pa.schema(
 
 
 def notice_templates() -> dict[str, str]:
-    """The notice texts that come with this package, by label."""
+    """The notices and full license texts that come with this package. What
+    stands before the first dot of a name is the license's label."""
     folder = importlib.resources.files("murmur.llm") / "notices"
     return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
 
 
 class SuffixAutomaton:
-    """All runs of words of several texts, with one place where each occurs.
+    """All runs of words of several texts, with one place in each text that has them.
 
     ``step`` lists: ``next`` (transitions by word number), ``link`` (the state
     of the longest proper suffix that is a state of its own), ``length`` (of
-    the longest run of a state) and ``place`` (text and end of one occurrence).
+    the longest run of a state) and ``ends`` (by text, where one occurrence ends).
     """
 
     def __init__(self, texts: list[list[bytes]]):
         self.words = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t), 1)}
         self.next: list[dict[int, int]] = [{}]
-        self.link, self.length, self.place = [-1], [0], [(-1, -1)]
+        self.link, self.length = [-1], [0]
+        self.ends: list[dict[int, int]] = [{}]
         for number, text in enumerate(texts):
             last = 0
             for end, word in enumerate(text, 1):
-                last = self._extend(last, self.words[word], (number, end))
-
-    def _state(self, length: int, edges: dict[int, int], link: int, place: tuple[int, int]) -> int:
+                last = self._extend(last, self.words[word])
+                self.ends[last][number] = end
+        # What ends with a run also ends with the run's suffixes.
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
+            if self.link[state]:
+                self.ends[self.link[state]].update(self.ends[state])
+
+    def _state(self, length: int, edges: dict[int, int], link: int) -> int:
         self.next.append(edges)
         self.length.append(length)
         self.link.append(link)
-        self.place.append(place)
+        self.ends.append({})
         return len(self.next) - 1
 
     def _split(self, state: int, word: int) -> int:
@@ -104,17 +129,17 @@ class SuffixAutomaton:
         target, length = self.next[state][word], self.length[state] + 1
         if self.length[target] == length:
             return target
-        part = self._state(length, dict(self.next[target]), self.link[target], self.place[target])
+        part = self._state(length, dict(self.next[target]), self.link[target])
         self.link[target] = part
         while state >= 0 and self.next[state].get(word) == target:
             self.next[state][word] = part
             state = self.link[state]
         return part
 
-    def _extend(self, last: int, word: int, place: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: int) -> int:
         if word in self.next[last]:  # an earlier text has this run
             return self._split(last, word)
-        new, state = self._state(self.length[last] + 1, {}, 0, place), last
+        new, state = self._state(self.length[last] + 1, {}, 0), last
         while state >= 0 and word not in self.next[state]:
             self.next[state][word] = new
             state = self.link[state]
@@ -123,20 +148,44 @@ class SuffixAutomaton:
         return new
 
 
+@dataclass
+class Chain:
+    """Runs of a document that follow each other in a template."""
+
+    template: int
+    end: int  # in the template
+    covered: int
+    runs: list[tuple[int, int]]
+
+
 class LicenseScanner:
-    """Match documents against phrases and notice templates. Templates whose
-    label is one of ``names`` are only found together with such a name."""
+    """Match documents against phrases and license templates. Templates whose
+    label is one of ``names`` are only found together with such a name;
+    ``own_names`` label what they name, with or without a template."""
 
     def __init__(
-        self, phrases: dict[str, str], templates: dict[str, str], long_run: int = LONG_RUN, covered: float = COVERED, names: dict[str, str] | None = None
+        self,
+        phrases: dict[str, str],
+        templates: dict[str, str],
+        long_run: int = LONG_RUN,
+        covered: float = COVERED,
+        names: dict[str, str] | None = None,
+        own_names: dict[str, str] | None = None,
     ):
-        names = names or {}
+        named = set((names or {}).values())
+        self.first_own_name = len(phrases) + len(names or {})
+        names = (names or {}) | (own_names or {})
         self.long_run, self.covered = long_run, covered
-        self.n_phrases, self.named = len(phrases), set(names.values())
-        self.labels = [*phrases.values(), *names.values(), *templates]
+        self.n_phrases = len(phrases)
+        self.labels = [*phrases.values(), *names.values(), *(t.split(".")[0] for t in templates)]
         texts = [words_of(t.encode()) for t in (*phrases, *names, *templates.values())]
         self.sizes = [len(t) for t in texts]
         self.automaton = auto = SuffixAutomaton(texts)
+        first = len(phrases) + len(names)
+        # By state of a long run: the templates that have it, and whether a named one is among them.
+        long = [s for s, length in enumerate(auto.length) if length >= long_run]
+        self.sources = {s: [(n, end) for n, end in auto.ends[s].items() if n >= first and self.labels[n] not in named] for s in long}
+        self.near_names = {s for s in long if any(self.labels[n] in named for n in auto.ends[s])}
         # By state: the phrases that its runs end with (number, words).
         ends: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number in range(len(phrases) + len(names)):
@@ -156,18 +205,18 @@ class LicenseScanner:
         edges, link, lengths = auto.next, auto.link, auto.length
         numbers = list(map(auto.words.get, words := words_of(text)))
         places: list[tuple[int, int]] = []
-        runs: list[tuple[int, int, int, int]] = []  # template, its first word, the document's first word, words
+        runs: list[tuple[int, int, int]] = []  # state, first word, words
         state = length = 0
         for at, word in enumerate(numbers):
             if word is None:
                 if length >= self.long_run:
-                    runs.append((*self._source(state, length), at - length, length))
+                    runs.append((state, at - length, length))
                 state = length = 0
                 continue
             target = edges[state].get(word)
             if target is None:
                 if length >= self.long_run:
-                    runs.append((*self._source(state, length), at - length, length))
+                    runs.append((state, at - length, length))
                 while state and word not in edges[state]:
                     state = link[state]
                     length = lengths[state]
@@ -176,12 +225,13 @@ class LicenseScanner:
             if state in phrases:
                 places += [(at - size + 1, number) for number, size in phrases[state] if size <= length]
         if length >= self.long_run:
-            runs.append((*self._source(state, length), len(words) - length, length))
+            runs.append((state, len(words) - length, length))
 
         names = [p for p in places if p[1] >= self.n_phrases]
         places = [p for p in places if p[1] < self.n_phrases]
         base = sorted({self.labels[n] for _, n in places})
-        spans = self._chained([r for r in runs if self.labels[r[0]] not in self.named])
+        spans, taken = self._chained(runs, len(words))
+        names = [(at, n) for at, n in names if n < self.first_own_name or not taken or taken[at] < 2 or taken[at + self.sizes[n] - 1] < 2]
         if names:
             spans = sorted(spans + self._named(names, runs), key=lambda s: (s["first"], s["last"], s["label"]))
         starts = [start for start, _ in places]
@@ -196,11 +246,7 @@ class LicenseScanner:
             "spans": spans,
         }
 
-    def _source(self, state: int, length: int) -> tuple[int, int]:
-        number, end = self.automaton.place[state]
-        return number, end - length
-
-    def _named(self, names: list[tuple[int, int]], runs: list[tuple[int, int, int, int]]) -> list[dict]:
+    def _named(self, names: list[tuple[int, int]], runs: list[tuple[int, int, int]]) -> list[dict]:
         """The notices around names. Of names that overlap, the one that goes on
         longest says most: a name can begin with that of another license."""
         spans: list[dict] = []
@@ -209,25 +255,39 @@ class LicenseScanner:
             if before is not None and end > before:
                 continue
             before = start
-            around = [(at, at + length) for n, _, at, length in runs if self.labels[n] in self.named and at < end and start < at + length]
+            around = [(at, at + length) for state, at, length in runs if state in self.near_names and at < end and start < at + length]
             first, last = min([start, *(a for a, _ in around)]), max([end, *(b for _, b in around)])
             spans.append({"label": self.labels[number], "first": first, "last": last, "share": 1.0})
         return spans
 
-    def _chained(self, runs: list[tuple[int, int, int, int]]) -> list[dict]:
-        """Join a template's runs that follow each other in both texts."""
-        chains: dict[int, list[list[int]]] = defaultdict(list)  # first and last word in the document, end in the template, words covered
-        for number, source, start, length in runs:
-            own = chains[number]
-            if own and source >= own[-1][2] - self.long_run and start - own[-1][1] <= self.sizes[number]:
-                gone = max(0, own[-1][2] - source)
-                own[-1][1:] = [start + length, source + length, own[-1][3] + max(0, length - gone)]
-            else:
-                own.append([start, start + length, source + length, length])
-        spans = [
-            {"label": self.labels[n], "first": c[0], "last": c[1], "share": min(1.0, c[3] / self.sizes[n])} for n, own in chains.items() for c in own
-        ]
-        return sorted(spans, key=lambda s: (s["first"], s["last"], s["label"]))
+    def _chained(self, runs: list[tuple[int, int, int]], n_words: int) -> tuple[list[dict], bytearray]:
+        """Join runs that follow each other in the document and in a template, and
+        keep the template that covers a passage best. Also returns for each word
+        whether it is in a span (1), and in one of a template that counts as found (2)."""
+        chains: list[Chain] = []
+        near: dict[int, list[Chain]] = defaultdict(list)  # by template: the chains that may go on
+        for state, start, length in runs:
+            for number, end in self.sources[state]:
+                near[number] = own = [c for c in near[number] if start - c.runs[-1][1] <= self.sizes[number]]
+                chain = next((c for c in reversed(own) if end - length >= c.end - self.long_run), None)
+                if chain is None:
+                    own.append(chain := Chain(number, end - length, 0, []))
+                    chains.append(chain)
+                chain.covered += min(length, end - chain.end)
+                chain.end = end
+                chain.runs.append((start, start + length))
+        share = {id(c): min(1.0, c.covered / self.sizes[c.template]) for c in chains}
+        chains.sort(key=lambda c: (share[id(c)] < self.covered, -c.covered, -share[id(c)], c.template))
+        taken = bytearray(n_words if chains else 0)
+        spans = []
+        for c in chains:
+            if 2 * sum(taken.count(0, *run) for run in c.runs) < sum(last - first for first, last in c.runs):
+                continue
+            mark = b"\2" if share[id(c)] >= self.covered else b"\1"
+            for first, last in c.runs:
+                taken[first:last] = taken[first:last].replace(b"\0", mark)
+            spans.append({"label": self.labels[c.template], "first": c.runs[0][0], "last": c.runs[-1][1], "share": share[id(c)]})
+        return sorted(spans, key=lambda s: (s["first"], s["last"], s["label"])), taken
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None) -> DataFrame:
@@ -241,11 +301,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     no words.
     """
     phrases = PHRASES if phrases is None else phrases
-    names = NAMES if templates is None else {}
+    names, own_names = (NAMES, OWN_NAMES) if templates is None else ({}, {})
     templates = notice_templates() if templates is None else templates
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenseScanner(phrases, templates, names=names)
+        scanner = LicenseScanner(phrases, templates, names=names, own_names=own_names)
         for rows, texts in text_slices(batches):
             found = [{"doc_id": i, **scanner.scan(t)} for i, t in zip(rows.column(0).to_pylist(), texts, strict=True)]
             yield pa.RecordBatch.from_pylist(found, SCAN_ARROW)

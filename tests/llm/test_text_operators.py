@@ -140,8 +140,63 @@ def test_license_phrases_and_notices(spark):
     assert len(got) == len(texts)
 
 
+def license_scanner():
+    return licenses.LicenseScanner(licenses.PHRASES, licenses.notice_templates(), names=licenses.NAMES, own_names=licenses.OWN_NAMES)
+
+
+def test_license_phrases_match_a_plain_scan():
+    rng, scanner = random.Random(8), license_scanner()
+    parts = ["MIT", "mit", "license", "License", "apache", "general", "public", "lesser", "x", "of", "the", "é"]
+    for _ in range(2000):
+        text = rng.choice([" ", ", ", "\n"]).join(rng.choice(parts) for _ in range(rng.randint(0, 40)))
+        words = text.lower().replace(",", "").split()
+        places = [(i, label) for i in range(len(words)) for p, label in licenses.PHRASES.items() if words[i : i + len(p.split())] == p.split()]
+        starts, labels = [i for i, _ in places], sorted({label for _, label in places})
+        got = scanner.scan(text.encode())
+        assert (got["n_words"], got["n_base"]) == (len(words), len(places))
+        assert (got["first_word"], got["last_word"]) == (min(starts, default=None), max(starts, default=None))
+        assert got["base_labels"] == ",".join(labels) and set(labels) <= set(got["labels"].split(","))
+
+
+def test_every_license_text_gets_its_own_label():
+    scanner, rng = license_scanner(), random.Random(9)
+    for name, text in licenses.notice_templates().items():
+        label, base = name.split(".")[0], {"gpl"} if "general public license" in " ".join(text.lower().split()) else set()
+        words = text.split()
+        changed = " ".join("changed" if rng.random() < 0.01 else w for w in words)
+        for copy in (text, f"Some words. {' '.join(words)} More words.", changed):
+            found = scanner.scan(copy.encode())
+            own = set(found["labels"].split(",")) - base
+            assert label in own | base, (name, found["labels"])
+            if copy is not changed:
+                assert own - {label} <= {"apache"}, (name, found["labels"])
+
+
+@pytest.mark.parametrize(
+    "text,labels",
+    [
+        ("# SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", "lgpl"),
+        ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3"),
+        ("SPDX-License-Identifier: CC-BY-4.0", "cc-by"),
+        ("under the GNU Affero General Public License", "agpl,gpl"),
+        ("under the GNU Lesser General Public License", "gpl,lgpl"),
+        ("No license is given for this text, which is free of charge to any person.", ""),
+    ],
+)
+def test_license_names_and_identifiers(text, labels):
+    assert license_scanner().scan(text.encode())["labels"] == labels
+
+
+def test_a_notice_inside_another_license_is_found():
+    notices = licenses.notice_templates()
+    full = notices["gpl.v3"].split()
+    text = " ".join([*full[:2000], notices["isc"], *full[2000:]])
+    assert license_scanner().scan(text.encode())["labels"].split(",") == ["gpl", "isc"]
+
+
 def test_creative_commons_licenses_are_told_apart():
-    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.notice_templates(), names=licenses.NAMES)
+    scanner = license_scanner()
     for long, short in {
         "Attribution": "BY", "Attribution-NonCommercial": "BY-NC", "Attribution-ShareAlike": "BY-SA", "Attribution-NoDerivatives": "BY-ND",
         "Attribution-NonCommercial-ShareAlike": "BY-NC-SA", "Attribution-NonCommercial-NoDerivs": "BY-NC-ND",
