@@ -1,10 +1,10 @@
 """Model calls as a Spark stage.
 
 ``generate`` sends one chat prompt per row to a text-generation backend and
-returns one reply per row. Rows arrive in Arrow batches through
-``mapInPandas``; the backend is built once per Python worker, on the first
-non-empty batch, and reused by later tasks in that worker, so a model is never
-loaded for an empty partition or an empty job.
+returns one reply per row. Rows arrive in Arrow batches, of which only the
+prompts are turned into Python objects. The backend is built once per Python
+worker, on the first non-empty batch, and reused by later tasks in that worker,
+so a model is never loaded for an empty partition or an empty job.
 
 A backend is any object with ``generate(prompts, max_tokens) -> replies``,
 where a prompt is a list of ``{"role", "content"}`` messages. It is described
@@ -21,7 +21,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,6 +57,9 @@ def generate(
 ) -> DataFrame:
     """One greedy completion per row: (id columns, reply).
 
+    The id columns may be of any type and number. What belongs to a prompt can
+    thus pass through the model stage, instead of being joined with the reply.
+
     Model calls cost far more than moving a prompt, so the prompts are first
     spread round-robin over ``partitions`` tasks (default: the larger of the
     shuffle partition count and the cluster's cores). The model stage then
@@ -68,15 +71,15 @@ def generate(
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     schema = StructType([*[df.schema[c] for c in ids], StructField(reply_col, StringType())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         backend = None
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
             if backend is None:
                 backend = worker_backend(spec)
             prompts = []
-            for user in pdf[user_col]:
+            for user in batch.column(len(ids)).to_pylist():
                 messages = [
                     {"role": "system", "content": system_prompt},
                     {"role": "user", "content": user},
@@ -85,11 +88,9 @@ def generate(
                     messages.append({"role": "assistant", "content": answer_prefix})
                 prompts.append(messages)
             replies = backend.generate(prompts, max_tokens)
-            out = pdf[ids].copy()
-            out[reply_col] = list(replies)
-            yield out
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(ids)], pa.array(replies, pa.string())], names=schema.names)
 
-    return df.select(*ids, user_col).repartition(n).mapInPandas(run, schema)
+    return df.select(*ids, user_col).repartition(n).mapInArrow(run, schema)
 
 
 # Words that mark a comment as being about AI, in English, Portuguese and Spanish.

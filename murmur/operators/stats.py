@@ -293,11 +293,19 @@ def approx_quantiles(df: DataFrame, value: str, group_cols: Sequence[str], probs
     )
 
 
-def retention(df: DataFrame, keep: Column, stage: str) -> DataFrame:
-    """One row: total rows, kept rows, dropped rows and the kept share."""
-    agg = df.agg(F.count(F.lit(1)).alias("total"), F.count_if(keep).alias("kept"))
-    return agg.select(
-        F.lit(stage).alias("stage"),
+def retention(df: DataFrame, stages: dict[str, Column]) -> DataFrame:
+    """One row per stage: total rows, kept rows, dropped rows and the kept share.
+
+    A stage's condition decides over the rows that all stages before it keep.
+    All stages are counted in one pass.
+    """
+    left, counts = F.lit(True), [F.count(F.lit(1)).alias("n0")]
+    for i, keep in enumerate(stages.values(), 1):
+        left = left & keep
+        counts.append(F.count_if(left).alias(f"n{i}"))
+    rows = [F.struct(F.lit(stage).alias("stage"), F.col(f"n{i}").alias("total"), F.col(f"n{i + 1}").alias("kept")) for i, stage in enumerate(stages)]
+    return df.agg(*counts).select(F.inline(F.array(*rows))).select(
+        "stage",
         "total",
         "kept",
         (F.col("total") - F.col("kept")).alias("dropped"),

@@ -120,9 +120,9 @@ def label_packs(
     packs: DataFrame, backend: BackendSpec, system_prompt: str, max_tokens: int, member_fields: Sequence[str] = MEMBER_FIELDS
 ) -> DataFrame:
     """Render, generate and unpack: one labelled row per pack member."""
-    messages = packs.select("pack_id", PR.numbered_comments("members").alias("user_message"))
-    replies = generate(messages, backend, system_prompt, "user_message", ["pack_id"], max_tokens)
-    return unpack_members(packs.join(replies, "pack_id"), list(member_fields))
+    messages = packs.withColumn("user_message", PR.numbered_comments("members"))
+    replies = generate(messages, backend, system_prompt, "user_message", ["pack_id", "members"], max_tokens)
+    return unpack_members(replies, list(member_fields))
 
 
 RUNS_SCHEMA = "run_id string, event string, at timestamp"

@@ -77,17 +77,16 @@ def screen(candidates: DataFrame, replies: DataFrame | None = None, backend: Bac
         return attach_verdicts(joined)
     if backend is None:
         raise ValueError("screening needs a replay table of replies or a model backend")
-    prompts = candidates.select(*KEY, PR.screening_user_message("text").alias("user_message"))
     answers = generate(
-        prompts,
+        candidates.withColumn("user_message", PR.screening_user_message("text")),
         backend,
         PR.SCREENING_SYSTEM_PROMPT,
         "user_message",
-        list(KEY),
+        candidates.columns,
         SCREENING_MAX_TOKENS,
         answer_prefix=PR.SCREENING_ANSWER_PREFIX,
     )
-    return attach_verdicts(candidates.join(answers, list(KEY), "left"))
+    return attach_verdicts(answers)
 
 
 def preprocess(comments_df: DataFrame, replies: DataFrame | None = None, backend: BackendSpec | None = None) -> DataFrame:
@@ -188,10 +187,9 @@ def screen_with_reply_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept and dropped by the word filter and by the spam screen."""
-    raw = comments(spark, tables_dir)
-    words = S.retention(raw, word_count("text") > 3, "min_words")
-    spam = S.retention(screened_rows(spark, tables_dir), ~F.col("is_spam"), "not_spam")
-    return words.unionByName(spam)
+    rows = comments(spark, tables_dir).select("comment_id", (word_count("text") > 3).alias("long_enough"))
+    screened = screen(rows, replies=table(spark, tables_dir, "screening_replies"))
+    return S.retention(screened, {"min_words": F.col("long_enough"), "not_spam": ~F.col("is_spam")})
 
 
 def spam_rate_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
