@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmur.functions import patterns as P
+from murmur.functions import repeats
 from murmur.functions import text as T
 from murmur.operators import normalize as N
 from tests import reference_impl as R
@@ -163,3 +164,31 @@ def test_emails_match_python_re_and_stay_linear():
     for long in ("a-" * 200_000 + "@", "a-" * 200_000 + "@ x", "a@" * 200_000, "x@" + "a." * 200_000):
         assert strip_emails(long) == long
     assert time.perf_counter() - started < 4
+
+
+def test_word_counts_are_python_words(spark):
+    texts = [None, "", " \u00a0\x1c", "a\x1fb\u3000c", "one  two\n"]
+    df = spark.createDataFrame([(t, t) for t in texts], "text string, normalized_text string")
+    counts = [r.word_count for r in N.with_length_metrics(df).collect()]
+    assert counts == [r.n for r in df.select(T.word_count("text").alias("n")).collect()] == [0, 0, 0, 3, 2]
+
+
+def test_words_that_do_not_repeat_are_passed_over(monkeypatch):
+    """A place is only looked at if the words there can follow again."""
+    looked_at = []
+    match = repeats._Text.match
+    monkeypatch.setattr(repeats._Text, "match", lambda self, at, copies: looked_at.append(at) or match(self, at, copies))
+    words = " ".join(f"w{i}" for i in range(2000))
+    assert repeats.collapse(f"{words} so so {words}") == f"{words} so {words}"
+    assert len(looked_at) <= 2 * 2001
+    looked_at.clear()
+    assert repeats.collapse(words) == words and not looked_at
+
+
+def test_collapse_equals_the_regular_expression():
+    rng = random.Random(7)
+    for _ in range(20_000):
+        text = "".join(rng.choices(rng.choice(["ab ", "a  b,", "ab ,\n", "ab  \n", "a\u00e9_  ,'"]), k=rng.randrange(30)))
+        assert repeats.collapse(text) == re.sub(P.PY_REPEAT, r"\1", text)
+    for phrase in ("a b ", "a b, ", "a b. c "):
+        assert repeats.collapse(phrase * 100) == re.sub(P.PY_REPEAT, r"\1", phrase * 100)
