@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +34,17 @@ def test_every_comment_gets_one_row(spark):
     raw = spark.read.parquet(f"{data_dir('odd')}/raw_comments.parquet")
     assert out.count() == raw.count()
     assert out.filter(F.col("detected_language").isNotNull()).select("detected_language").distinct().count() <= 5
+
+
+def test_each_different_word_is_scored_once(monkeypatch):
+    model = L.LanguageModel(["en", "pt"], np.log([0.5, 0.5]), {"w:the": 0, "w:uma": 1, "e u": 2}, np.log([[0.9, 0.1], [0.1, 0.9], [0.3, 0.7]]))
+    scored = []
+    features = L.piece_features
+    monkeypatch.setattr(L, "piece_features", lambda piece: scored.append(piece) or features(piece))
+    assert model.detect(["the", "uma uma", "The uma", "x"] * 50) == ["en", "pt", "pt", "en"] * 50
+    assert sorted(scored) == [" ", "a u", "e u", "the", "uma", "x"]
+
+
+def test_pieces_hold_all_features():
+    for text in ("a", "a b", " \u00c9 um\n caf\u00e9 ", "one two three"):
+        assert sorted(f for p in L.pieces(text) for f in L.piece_features(p)) == sorted(L.features(text))
