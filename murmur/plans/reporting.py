@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from murmur.operators.report import report_sections, report_table as build_report_table
 from murmur.plans.common import ordered, table
 from murmur.plans.selection import catalog
-from murmur.session import new_work_dir
+from murmur.session import new_work_dir, stored
 from murmur.sources.sinks import write_report
 
 REPORT_VIDEOS = 10
@@ -41,8 +41,12 @@ def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_report(labels: DataFrame, video_meta: DataFrame, output_path: str, n: int = REPORT_VIDEOS) -> DataFrame:
-    """Build the report sections and write them in rank order as text."""
-    sections = report_sections(build_report_table(labels, catalog(video_meta), n)).cache()
+    """Build the report sections and write them in rank order as text.
+
+    The finished sections are stored without the comments that they render, so
+    that a much-discussed video's comments are not read a second time.
+    """
+    sections = stored(report_sections(build_report_table(labels, catalog(video_meta), n)).drop("comments"), "report-sections")
     write_report(sections, output_path)
     return sections
 

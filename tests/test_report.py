@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 
 from murmur.operators.report import report_sections, report_table
+from murmur.plans.reporting import generate_report
+from murmur.session import new_work_dir
 
 LABELS = (
     "_file string, _row long, video_id string, text string, like_count long, is_ai_related boolean, "
@@ -43,3 +45,13 @@ def test_report_orders_comments_and_escapes_text(spark):
 def test_report_of_no_labels_is_empty(spark):
     catalog = spark.createDataFrame([], "video_id string, title string, channel_title string")
     assert report_sections(report_table(spark.createDataFrame([], LABELS), catalog)).count() == 0
+
+
+def test_written_sections_do_not_carry_their_comments(spark):
+    labels = spark.createDataFrame([("a", 0, "v1", "text", 1, True, ["t"], ["k"])], LABELS)
+    columns = "video_id string, title string, channel_title string, published_at string, view_count long, source_lang string, source_file string, line_no long"
+    meta = spark.createDataFrame([("v1", "title", "channel", None, None, "pt", "f", 1)], columns)
+    path = new_work_dir(spark, "report-test")
+    sections = generate_report(labels, meta, path)
+    assert sections.columns == ["group_rank", "video_id", "title", "channel_title", "html"]
+    assert "\n".join(r.value for r in spark.read.text(path).collect()) == sections.first().html
