@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Prompts and replies that a worker holds at once.
+PROMPTS_AT_ONCE = 1000
 _WORKER_BACKENDS: dict[str, object] = {}
 
 
@@ -73,9 +75,7 @@ def generate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         backend = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, PROMPTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, PROMPTS_AT_ONCE)):
             if backend is None:
                 backend = worker_backend(spec)
             prompts = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from murmur.operators.inference import BackendSpec
+from murmur.operators.inference import PROMPTS_AT_ONCE, BackendSpec, generate
 from murmur.operators.packing import pack_rows
 from murmur.plans.labelling import classify, read_results
 from murmur.plans.selection import pack_order
@@ -155,3 +155,17 @@ def test_sampled_candidates_stay_separate(spark):
     df = spark.range(5).selectExpr("id", "'same' AS title")
     assert sample_rows(df, ["id"], 10).count() == 5
     assert sample_rows(df, ["id"], 3, 1).collect() == sample_rows(df.repartition(4), ["id"], 3, 1).collect()
+
+
+class CallSizes:
+    """Replies with the number of prompts in the call."""
+
+    def generate(self, prompts, max_tokens):
+        return [str(len(prompts))] * len(prompts)
+
+
+def test_model_gets_a_bounded_number_of_prompts_at_once(spark):
+    df = spark.range(2 * PROMPTS_AT_ONCE + 5).withColumn("ask", F.col("id").cast("string"))
+    rows = generate(df, BackendSpec(CallSizes, "call-sizes"), "system", "ask", ["id"], 8, partitions=1).collect()
+    assert sorted(r.id for r in rows) == list(range(2 * PROMPTS_AT_ONCE + 5))
+    assert {int(r.reply) for r in rows} == {PROMPTS_AT_ONCE, 5}
