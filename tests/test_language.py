@@ -48,3 +48,10 @@ def test_each_different_word_is_scored_once(monkeypatch):
 def test_pieces_hold_all_features():
     for text in ("a", "a b", " \u00c9 um\n caf\u00e9 ", "one two three"):
         assert sorted(f for p in L.pieces(text) for f in L.piece_features(p)) == sorted(L.features(text))
+
+
+def test_languages_are_detected_without_taking_each_text_apart(monkeypatch):
+    """Texts are split together; only their different words are looked at one by one."""
+    model = L.LanguageModel(["en", "pt"], np.log([0.5, 0.5]), {"w:the": 0, "e u": 1}, np.log([[0.9, 0.1], [0.3, 0.7]]))
+    monkeypatch.setattr(L, "pieces", None)
+    assert model.detect([" the the", "é the", "the uma", "x \U0001F600"] * 1500) == ["en", "en", "en", "en"] * 1500
