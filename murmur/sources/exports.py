@@ -11,7 +11,8 @@ field depends on the lines before it. A line either fixes that for the next one
 the number of turns since then tell where each record starts: first within
 blocks of lines, then for whole blocks, of which there are few. Only quotes that
 open or close a field count; others are text. Records are then gathered by
-(file, start line).
+(file, start line): within their block, and across blocks only where one
+continues in the next.
 
 ``parse_records`` splits a record into fields (commas inside quotes do not
 separate, a trailing empty field counts), unquotes them and applies the
@@ -99,14 +100,21 @@ def assemble_records(
     own = F.when(F.col("_begun") == 1, F.col("_start1")).otherwise(F.col("_start0"))
     blocks = blocks.withColumn("_carried", F.max(own).over(earlier)).withColumn("_file_first", F.min("_first").over(Window.partitionBy("file")))
 
-    df = df.join(blocks.select("file", "_blk", "_begun", "_carried", "_file_first"), ["file", "_blk"])
+    blocks = blocks.withColumn("_open", F.when(F.lead("_begun").over(by_file) == 1, own))
+
+    df = df.join(blocks.select("file", "_blk", "_begun", "_carried", "_file_first", "_open"), ["file", "_blk"])
     starts = F.when(open_at(F.col("_begun")) == 0, F.col("line_no"))
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("record_line", F.coalesce(F.max(starts).over(upto), F.col("_carried")))
-    records = df.groupBy("file", "record_line").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
+    # The lines of a block are together already, so only records that reach into another block are shuffled again.
+    begun_before = F.floor((F.col("record_line") - 1) / F.lit(block_lines)) < F.col("_blk")
+    parts = df.groupBy("file", "_blk", "record_line").agg(
+        F.collect_list(F.struct("line_no", "line")).alias("_lines"),
         F.first("_file_first").alias("_file_first"),
+        F.max(begun_before | F.coalesce(F.col("record_line") == F.col("_open"), F.lit(False))).alias("_parted"),
     )
+    joined = parts.where("_parted").groupBy("file", "record_line").agg(F.flatten(F.collect_list("_lines")).alias("_lines"), F.first("_file_first").alias("_file_first"))
+    records = parts.where("not _parted").select(joined.columns).unionByName(joined).withColumn("_lines", F.array_sort("_lines"))
     return records.select(
         F.col("file").alias(file_col),
         F.col("record_line").alias(line_no_col),

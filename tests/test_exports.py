@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,14 @@ def test_screening_of_files(spark):
     clean = screening.preprocess_files(spark, [(folder + "/in", "en")], folder + "/clean", replies=replies, quarantine_path=folder + "/left-out")
     assert [(r.comment_id, r.text, r.like_count, r.detected_lang, r.source_lang) for r in clean.collect()] == [("c1", "this is a long comment\r", 5, "en", "en")]
     assert spark.read.parquet(folder + "/left-out").count() == 1
+
+
+def test_only_records_over_several_blocks_are_shuffled_again(spark):
+    # Export lines made up for the test: the second record reaches over three blocks.
+    text = [HEADER, 'v1,c1,"a', "b", "c", "d", 'e",1,x', "v2,c2,f,2,x", 'v3,c3,"g', 'h",3,x']
+    lines = spark.createDataFrame([("export_en_000.csv", i, t) for i, t in enumerate(text, 1)], "file_name string, line_no bigint, line string")
+    records = assemble_records(lines, block_lines=2)
+    assert {r.line_no: r.record for r in records.collect()} == {1: HEADER, 2: 'v1,c1,"a\nb\nc\nd\ne",1,x', 7: text[6], 8: 'v3,c3,"g\nh",3,x'}
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    by_record = re.split(r"Aggregate \[file#\d+, record_line#\d+L\]", plan)[1]
+    assert "AND _parted" in by_record.split("Aggregate [")[0]
