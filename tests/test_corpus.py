@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from murmur.functions import cleaning
+from murmur.operators import language as L
 from murmur.operators import normalize as N
 from murmur.plans import corpus, labelling, text
 from tests.conftest import data_dir
@@ -55,3 +56,21 @@ def test_group_labels(spark):
     assert set(got) == {"v1", "v2"}
     assert got["v1"].n_comments == 10 and got["v1"].is_ai_related and "robots" in got["v1"].topics and "robots" in got["v1"].keywords
     assert got["v2"].n_comments == 1 and not got["v2"].is_ai_related and got["v2"].raw_output is None
+
+
+def test_corpus_reads_each_text_once(spark):
+    """Detecting, cleaning and counting share one pass over the texts."""
+    for prepare in (corpus.prepare_corpus_pt, corpus.prepare_corpus_en):
+        plan = prepare(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("limit", [0, N.SMALL_LIST])
+def test_corpus_with_long_lists_and_lemmas_of_two_words(spark, monkeypatch, limit):
+    # Comments, samples and lemmas made up for the test.
+    monkeypatch.setattr(N, "SMALL_LIST", limit)
+    model = L.train(spark.createDataFrame([("the cats are here", "en"), ("os gatos pretos", "pt")], "text string, lang string"))
+    changes = spark.createDataFrame([("the", None), ("cats", "house cat")], "word string, new string")
+    df = spark.createDataFrame([(1, "The cats are  on a.com"), (2, "os gatos"), (3, None), (4, " "), (5, "the")], "k int, text string")
+    got = N.normalize_detected(df, model, "en", changes).orderBy("k").collect()
+    assert [tuple(r)[2:] for r in got] == [("en", "house cat are on", ["a.com"], 4, 5, 1), ("en", "", [], 0, 1, 1)]
