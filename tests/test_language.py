@@ -55,3 +55,19 @@ def test_languages_are_detected_without_taking_each_text_apart(monkeypatch):
     model = L.LanguageModel(["en", "pt"], np.log([0.5, 0.5]), {"w:the": 0, "e u": 1}, np.log([[0.9, 0.1], [0.3, 0.7]]))
     monkeypatch.setattr(L, "pieces", None)
     assert model.detect([" the the", "é the", "the uma", "x \U0001F600"] * 1500) == ["en", "en", "en", "en"] * 1500
+
+
+def test_training_is_dealt_out(spark, monkeypatch):
+    """A sample is small in bytes but costly, so its texts go to all cores."""
+    used = []
+    df = spark.createDataFrame([("a b", "en"), ("a a", "en"), ("c", "pt")], "text string, lang string")
+    plain = type(df).repartition
+    monkeypatch.setattr(type(df), "repartition", lambda self, *given: used.append(given) or plain(self, *given))
+    model = L.train(df)
+    assert used == [(spark.sparkContext.defaultParallelism, "text")]
+    assert model.labels == ["en", "pt"] and np.allclose(np.exp(model.priors), [2 / 3, 1 / 3])
+    samples = {"en": ["a b", "a a"], "pt": ["c"]}
+    size = len({f for texts in samples.values() for t in texts for f in L.features(t)})
+    for i, texts in enumerate(samples.values()):
+        found = [f for t in texts for f in L.features(t)]
+        assert size == len(model.numbers) and np.isclose(np.exp(model.scores[model.numbers["w:a"], i]), (found.count("w:a") + 1) / (len(found) + size))
